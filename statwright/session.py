@@ -64,3 +64,22 @@ def warehouse_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a writing job, so that runs never collide."""
     return f"{warehouse_dir(spark).rstrip('/')}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate once and cut its lineage.
+
+    Used for per-sheet and per-column structure frames that several later steps
+    join against.  The frame is checkpointed (reliably) in the shared folder named
+    by ``spark.checkpoint.dir``; without one it is persisted, which recomputes from
+    lineage if an executor is lost.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc._jsc.sc().getCheckpointDir().isEmpty():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+    if not sc._jsc.sc().getCheckpointDir().isEmpty():
+        return df.checkpoint(eager=True)
+    return df.persist()
