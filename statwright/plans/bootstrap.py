@@ -196,9 +196,10 @@ def bootstrap_publication(spark: SparkSession, root: str, publication: str | Non
     file_tables = materialize(c_files.unionByName(s_files))
 
     path = table_path(spark, JOB, root, "rows")
-    _write_partitions(c_rows.unionByName(s_rows, allowMissingColumns=True), path, ["table_name", "period"])
+    rows = c_rows.unionByName(s_rows, allowMissingColumns=True)
+    _write_partitions(rows, path, ["table_name", "period"])
     written = file_tables.select("table_name", "period").distinct()
-    stored = join_small(spark.read.parquet(path), written, ["table_name", "period"], "left_semi",
+    stored = join_small(spark.read.schema(rows.schema).parquet(path), written, ["table_name", "period"], "left_semi",
                         max_rows=MAX_BROADCAST_FILES)
     counts = (stored.select("table_name", "period", "file_id", "sheet", "row").distinct()
               .groupBy("table_name", "period", "file_id", "sheet").agg(F.count(F.lit(1)).alias("rows_loaded")))
