@@ -22,7 +22,7 @@ from statwright.functions.text import clean_header, is_blank_or_commas, is_marke
 from statwright.operators.naming import route, routing_patterns
 from statwright.operators.periods import (choose_backfill_periods, choose_scan_periods, known_periods,
                                           loaded_periods, resolved_periods, with_name_period)
-from statwright.session import read_table, warehouse_dir
+from statwright.session import materialize, read_table, warehouse_dir
 from statwright.sources import csv_lines as csv
 from statwright.sources.archives import data_members, one_per_stem
 from statwright.sources.configs import current_configs, first_sheet_mapping
@@ -291,6 +291,8 @@ def top_entities(spark: SparkSession, root: str, publication: str | None = None,
             .filter(F.col("primary_level").isNotNull() & F.col("measure_value").isNotNull())
             .join(owners, "file_id"))
     if publication is None or period is None or measure_id is None:
+        # The pick and the ranking both read the long-layout rows: compute them once.
+        wide = materialize(wide)
         pick = wide.groupBy("pub").agg(F.max("period").alias("p"), F.min("measure_id").alias("m")) \
             .orderBy("pub").first()
         if pick is None:
@@ -306,9 +308,11 @@ def top_entities(spark: SparkSession, root: str, publication: str | None = None,
               .filter(~england & F.col("measure_value").rlike("^[+-]?[0-9]+(\\.[0-9]+)?$"))
               .groupBy(F.col("primary_level").alias("org_code"))
               .agg(F.sum(F.col("measure_value").cast("decimal(38,6)")).cast("long").alias("total")))
+    # A distributed top-n (partial top-n per partition, then a merge) before ranking,
+    # so no single task ever sees all organisations.
+    top = totals.orderBy(F.col("total").desc(), F.col("org_code")).limit(n)
     w = Window.orderBy(F.col("total").desc(), F.col("org_code"))
-    return totals.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n) \
-        .select("org_code", "total", F.col("rank").cast("int"))
+    return top.withColumn("rank", F.row_number().over(w)).select("org_code", "total", F.col("rank").cast("int"))
 
 
 def purge_publication(spark: SparkSession, root: str, pipeline_id: str | None = None,
