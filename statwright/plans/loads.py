@@ -1,7 +1,7 @@
 """Loading releases into period-partitioned tables, incrementally and idempotently.
 
-The reference loader replaces one period at a time in a database.  Here the choice
-of what to load is declarative (which periods, which file wins each period and
+A period-at-a-time loader replaces rows in a database one period after another.  Here
+the choice of what to load is declarative (which periods, which file wins each period and
 file stem) and the write is one partitioned Parquet write with dynamic partition
 overwrite: only the partitions present in the new data are replaced, so re-running
 a load gives the same table and never doubles rows.  Load history and config saves
