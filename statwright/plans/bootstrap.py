@@ -192,6 +192,17 @@ def bootstrap_publication(spark: SparkSession, root: str, publication: str | Non
 
     c_tables, c_files, c_rows = _csv_tables(spark, root, lines, chosen)
     s_tables, s_files, s_rows = _sheet_tables(spark, root, cells, chosen, skip_unknown)
+    # CSV families and sheets are named apart; a CSV table whose name a sheet table
+    # also took gets a "_csv" suffix so that every learned table keeps its own name.
+    taken = materialize(s_tables.select("table_name").distinct().withColumn("__taken", F.lit(True)))
+
+    def renamed(df: DataFrame) -> DataFrame:
+        return (join_small(df, taken, "table_name", "left", max_rows=MAX_BROADCAST_FILES)
+                .withColumn("table_name", F.when(F.col("__taken"), F.concat("table_name", F.lit("_csv")))
+                            .otherwise(F.col("table_name")))
+                .drop("__taken"))
+
+    c_tables, c_files, c_rows = renamed(c_tables), renamed(c_files), renamed(c_rows)
     tables = materialize(c_tables.unionByName(s_tables))
     file_tables = materialize(c_files.unionByName(s_files))
 
