@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table
-from . import line_templates, quality_rules, source_mixing, toxicity
+from . import html_text, line_templates, near_duplicates, piece_tokens, quality_rules, source_mixing, top_k, toxicity
 
 
 def recurring_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -38,3 +40,37 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.fit_toxicity(documents, labels)
     scored = documents.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_duplicates_of(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    return near_duplicates.duplicate_classes(documents).select("doc_id", "class_id", "kept")
+
+
+def vocabulary_path() -> str:
+    """The SentencePiece file that is used unless another is given."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def piece_encoding(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Token ids of every document and whether they decode to the same text.
+
+    vocabulary: a SentencePiece file; by default piece_bpe_32k.model in TOKENIZER_DIR.
+    """
+    vocabulary = vocabulary or vocabulary_path()
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    return piece_tokens.encode_texts(spark, documents, piece_tokens.load_pieces(vocabulary)).drop("text")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_main_text(read_table(spark, root, "pages").select("page_id", "url", "html"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    vectors = (read_table(spark, root, "embeddings").where(F.coalesce(finite, F.lit(False)))
+               .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector")))
+    return top_k.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"))

@@ -79,6 +79,20 @@ def mix_sources(documents: DataFrame, weights=WEIGHTS, budget_share: float = 1.5
                          copies.alias("copies"), finish.alias("first_finish"))
 
 
+def mixed_documents(documents: DataFrame, **options) -> DataFrame:
+    """The documents of a mix with all their columns, sorted by virtual finish time.
+
+    A document that is taken n times occurs n times, each copy at its own time.  Of rows that
+    agree in doc_id, source and text, one stands for all of them.  options: those of mix_sources.
+    """
+    mix = mix_sources(documents, **options).where("copies > 0")
+    share = F.col("source_size") / F.when(F.col("target") > 0, F.col("target")).otherwise(1.0)
+    times = mix.select(F.col("doc_key").alias("_key"), F.explode(F.transform(
+        F.sequence(F.lit(0), F.col("copies") - 1), lambda n: F.col("first_finish") + n * share)).alias("_finish"))
+    unique = documents.withColumn("_key", F.xxhash64("doc_id", "source", "text")).dropDuplicates(["_key"])
+    return unique.join(times, "_key").orderBy("_finish", "_key").drop("_finish", "_key")
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Inner join in which null keys match; the right side's keys are dropped."""
     right = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
