@@ -28,7 +28,7 @@ IDENTITY_TERMS = (
     ("black", "white", "asian", "latino"), ("gay", "straight", "bisexual"), ("immigrants", "natives"),
     ("disabled", "healthy"), ("old", "young"),
 )
-SAMPLE_ROWS = 12_000  # labelled rows that a model is fitted on, at most
+SAMPLE_ROWS = 8_000  # labelled rows that a model is fitted on, at most
 MODEL_FEATURES = 4_096  # features that enter the fit: those that differ most between the classes
 PREFIXES = (4, 5)
 CACHED_WORDS = 300_000
@@ -37,9 +37,9 @@ _WORD = re.compile(r"\w+")
 
 
 def word_features(word: str) -> tuple[int, ...]:
-    """Hashes of the word and of its first letters."""
+    """32-bit hashes of the word and of its first letters."""
     parts = [f"={word}", *(f"^{word[:n]}" for n in PREFIXES if len(word) > n)]
-    return tuple(zlib.crc32(p.encode("utf-8", "replace")) for p in parts)
+    return tuple(zlib.crc32(p.encode("utf-8", "replace")) - 2**31 for p in parts)
 
 
 def words_of(text: str | None) -> set[str]:
@@ -91,7 +91,7 @@ def swap_identity(words: set[str]) -> set[str] | None:
 
 def _featurise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def hashed(words):
-        return np.unique(np.fromiter((f for w in words for f in word_features(w)), np.int64))
+        return np.unique(np.fromiter((f for w in words for f in word_features(w)), np.int32))
 
     for batch in batches:
         words = [words_of(t) for t in batch["text"]]
@@ -115,7 +115,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAM
     # At most sample_rows narrow rows, so the broadcast is bounded.
     sample = F.broadcast(halves[0].unionByName(halves[1]))
     rows = (documents.select("doc_id", "text").join(sample, "doc_id").dropDuplicates(["doc_id"])
-            .select("text", "toxic").mapInPandas(_featurise, "toxic int, features array<long>, twin array<long>")
+            .select("text", "toxic").mapInPandas(_featurise, "toxic int, features array<int>, twin array<int>")
             .toPandas())
     if rows["toxic"].nunique() < 2:
         return ToxicityModel()
@@ -128,7 +128,8 @@ class _Sparse:
     def __init__(self, rows: list[np.ndarray], columns: np.ndarray):
         found = [np.searchsorted(columns, r) for r in rows]
         found = [f[(f < len(columns)) & (columns[np.minimum(f, len(columns) - 1)] == r)] for f, r in zip(found, rows)]
-        self.at, self.width, self.height = np.concatenate([*found, np.zeros(0, int)]).astype(int), len(columns), len(rows)
+        self.at = np.concatenate([*found, np.zeros(0, np.int64)])
+        self.width, self.height = len(columns), len(rows)
         self.row = np.repeat(np.arange(len(rows)), [len(f) for f in found])
 
     def dot(self, weights):
@@ -138,18 +139,21 @@ class _Sparse:
         return np.bincount(self.at, values[self.row], minlength=self.width)
 
 
-def _fit(rows: pd.DataFrame, swap_penalty: float, sparsity: float = 1e-3, steps: int = 400) -> ToxicityModel:
+def _fit(rows: pd.DataFrame, swap_penalty: float, sparsity: float = 2e-4, steps: int = 600) -> ToxicityModel:
     """Accelerated proximal gradient on class-balanced log loss, L1 and the twins' penalty."""
     toxic = rows["toxic"].to_numpy() == 1
-    names, at = np.unique(np.concatenate(list(rows["features"])), return_inverse=True)
+    names = np.unique(np.concatenate(list(rows["features"])))
     weight_of = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
-    signed = np.repeat(np.where(toxic, weight_of, -weight_of), rows["features"].map(len))
-    share = np.bincount(at, np.abs(signed)), np.bincount(at, signed)
-    contrast = np.abs(share[1]) / np.sqrt(share[0] + 1 / len(rows))
+    held, tilt = np.zeros(len(names)), np.zeros(len(names))
+    for features, weight, sign in zip(rows["features"], weight_of, np.where(toxic, 1, -1)):
+        at = np.searchsorted(names, features)
+        held[at] += weight
+        tilt[at] += weight * sign
+    contrast = np.abs(tilt) / np.sqrt(held + 1 / len(rows))
     twins = rows[rows["twin"].notna()]
     terms = [f for row in IDENTITY_TERMS for w in row for f in word_features(w)]
     columns = np.unique(np.concatenate([names[np.argsort(-contrast, kind="stable")[:MODEL_FEATURES]],
-                                        np.intersect1d(names, terms)]))
+                                        np.intersect1d(names, np.array(terms, np.int32))]))
     x = _Sparse(list(rows["features"]), columns)
     a, b = (_Sparse(list(twins[c]), columns) for c in ("features", "twin"))
     target, n_twins = toxic.astype(float), max(1, len(twins))
