@@ -28,8 +28,9 @@ MAX_VARIABLE = 30
 
 def masked_line(line: Column) -> Column:
     """A line with single spaces and ``*`` for every token that holds a digit."""
-    plain = F.trim(F.regexp_replace(line, r"\s+", " "))
-    return F.regexp_replace(plain, r"(?<![^ ])[^ \d]*+\d[^ ]*+", "*")
+    plain = F.when(line.rlike(r"[\t\r\f\x0B]|  "), F.regexp_replace(line, r"\s+", " ")).otherwise(line)
+    plain = F.trim(plain)
+    return F.when(line.rlike("[0-9]"), F.regexp_replace(plain, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", "*")).otherwise(plain)
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -86,11 +87,13 @@ def drop_recurring_lines(documents: DataFrame, min_mass: int = MIN_MASS) -> Data
                .groupBy("_doc").agg(F.collect_set("_place").alias("_dropped")))
     columns = [F.col(f"`{c}`") for c in documents.columns if c not in ("text", "n_dropped_lines")]
     joined = (documents.withColumn("_doc", F.xxhash64("doc_id", "text")).join(dropped, "_doc", "left"))
-    parts = F.split("text", "\n")
-    remaining = F.transform(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("_dropped")),
-                            lambda i: F.get(F.col("_parts"), i))
-    joined = joined.withColumn("_parts", parts)
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(remaining, "\n"))
+
+    def remaining(parts):
+        places = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("_dropped"))
+        return F.array_join(F.transform(places, lambda i: parts[i]), "\n")
+
+    text = (F.when(F.col("_dropped").isNull(), F.col("text"))
+            .otherwise(F.transform(F.array(F.split("text", "\n")), remaining)[0]))
     rebuilt = joined.select(*columns, text.alias("text"),
                             F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped_lines"))
     order = [*documents.columns, *({"n_dropped_lines"} - set(documents.columns))]
