@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BOM = "\ufeff"
@@ -63,8 +63,10 @@ def is_blank_or_commas(line: Column) -> Column:
 
 
 # One CSV field: a quoted run (doubled quotes inside) with anything up to the next comma,
-# or an unquoted run.  Fields start at the beginning of the line or after a comma.
-_CSV_FIELD = '(?<=^|,)(?:"(?:[^"]|"")*"[^,]*|[^,]*)'
+# or an unquoted run.  Fields start at the beginning of the line or after a comma.  The
+# possessive runs need no stack, so a field may be of any length.
+_QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
+_CSV_FIELD = f'(?<=^|,)(?:"{_QUOTED_TEXT}"[^,]*|[^,]*)'
 
 
 def split_csv_line(line: Column) -> Column:
@@ -78,9 +80,9 @@ def split_csv_line(line: Column) -> Column:
 
 
 def unquote_field(field: Column) -> Column:
-    quoted = field.rlike('^"(?:[^"]|"")*"')
-    inner = F.regexp_extract(field, '^"((?:[^"]|"")*)"(.*)$', 1)
-    tail = F.regexp_extract(field, '^"((?:[^"]|"")*)"(.*)$', 2)
+    parts = f'^"({_QUOTED_TEXT})"(.*)$'
+    quoted = field.rlike(f'^"{_QUOTED_TEXT}"')
+    inner, tail = F.regexp_extract(field, parts, 1), F.regexp_extract(field, parts, 2)
     return F.when(quoted, F.concat(F.regexp_replace(inner, '""', '"'), tail)).otherwise(field)
 
 
@@ -91,3 +93,21 @@ def is_plain_integer(value: Column) -> Column:
 def is_plain_number(value: Column) -> Column:
     """Optional sign, digits and at most one decimal point."""
     return value.rlike("^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)$")
+
+
+def unique_names(rows: DataFrame, keys: list[str], name: str, order: str) -> DataFrame:
+    """``rows`` with ``name`` made unique within ``keys``: later repeats get ``_1``, ``_2``, ...
+
+    A numbered name may meet one that was there before (``rate``, ``rate``, ``rate_1``); the
+    numbered one then gets a further number, and at last its ``order`` value.
+    """
+    changed = "__numbered"
+    rows = rows.withColumn(changed, F.lit(0))
+    for last in (False, False, True):
+        place = F.row_number().over(Window.partitionBy(*keys, name).orderBy(changed, order)) - 1
+        number = F.concat(F.lit("_"), F.col(order if last else "__k").cast("string"))
+        longer = F.concat(F.substring(name, F.lit(1), MAX_IDENTIFIER - F.length(number)), number)
+        rows = (rows.withColumn("__k", place)
+                .withColumn(name, F.when(F.col("__k") == 0, F.col(name)).otherwise(longer))
+                .withColumn(changed, F.greatest(changed, F.sign("__k").cast("int"))).drop("__k"))
+    return rows.drop(changed)

@@ -134,9 +134,9 @@ def choose_backfill_periods(available: DataFrame, loaded: DataFrame, from_period
     return chosen.select("publication", "period")
 
 
-def select_backfill_periods(spark: SparkSession, root: str, from_period: str = "2019-04",
-                            to_period: str = "2026-03", force: bool = False) -> DataFrame:
-    """Periods in an inclusive range, less those already loaded unless forced."""
+def select_backfill_periods(spark: SparkSession, root: str, from_period: str = "0000-01",
+                            to_period: str = "9999-12", force: bool = False) -> DataFrame:
+    """Periods in an inclusive range (all by default), less those already loaded unless forced."""
     available = known_periods(resolved_periods(spark, root))
     loaded = loaded_periods(read_table(spark, root, "load_log"))
     return choose_backfill_periods(available, loaded, from_period, to_period, force)

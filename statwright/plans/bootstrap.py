@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statwright.functions.text import is_marker, safe_identifier, strip_bom
+from statwright.functions.text import is_marker, safe_identifier, strip_bom, unique_names
 from statwright.operators.csv_columns import fingerprints, inferred_types
 from statwright.operators.discovery import classify_urls, latest_ok_pages
 from statwright.operators.grain import csv_samples, decide_grain
@@ -104,7 +104,7 @@ def _csv_tables(spark: SparkSession, root: str, lines: DataFrame, chosen: DataFr
     tables = newest.join(names.select("publication", "first_file_id", "table_name"), ["publication", "first_file_id"])
     rep_ids = tables.select(F.col("rep.file_id").alias("file_id"), "publication", "table_name")
     rep_lines = join_small(mine, rep_ids.select("file_id"), "file_id", "left_semi", max_rows=MAX_BROADCAST_FILES)
-    types = (inferred_types(rep_lines).join(rep_ids, "file_id")
+    types = (unique_names(inferred_types(rep_lines), ["file_id"], "name", "col_idx").join(rep_ids, "file_id")
              .groupBy("publication", "table_name")
              .agg(F.map_from_entries(F.collect_list(F.struct("name", "name"))).alias("column_mappings"),
                   F.map_from_entries(F.collect_list(F.struct("name", "type_label"))).alias("column_types"),
@@ -126,9 +126,9 @@ def _csv_tables(spark: SparkSession, root: str, lines: DataFrame, chosen: DataFr
               .select("file_id", "line_no", "fields", F.posexplode("header").alias("pos", "raw"))
               .select("file_id", F.col("line_no").alias("row"), (F.col("pos") + 1).cast("int").alias("col"),
                       F.try_element_at("fields", F.col("pos") + 1).alias("v"), "raw"))
-    names_by_pos = csv.header_fields(mine).select(
+    names_by_pos = unique_names(csv.header_fields(mine).select(
         "file_id", F.col("col_idx").cast("int").alias("col"),
-        safe_identifier(strip_bom(F.col("raw_header"))).alias("column_name"))
+        safe_identifier(strip_bom(F.col("raw_header"))).alias("column_name")), ["file_id"], "column_name", "col")
     value = F.when(F.col("v").isNull() | (F.trim("v") == "") | is_marker(F.col("v")), F.lit(None)).otherwise(F.col("v"))
     rows = (fields.drop("raw").join(names_by_pos, ["file_id", "col"])
             .join(file_tables.select("file_id", "publication", "period", "table_name", "sheet"), "file_id")

@@ -117,7 +117,7 @@ def scan_new_releases(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_periods(spark: SparkSession, root: str, publication: str | None = None,
-                     from_period: str = "2019-04", to_period: str = "2026-03", force: bool = False) -> DataFrame:
+                     from_period: str = "0000-01", to_period: str = "9999-12", force: bool = False) -> DataFrame:
     """Load every period of a publication (all if None) in an inclusive range, skipping
     periods already loaded unless forced."""
     manifest = csv_manifest(spark, root)
@@ -204,7 +204,8 @@ def load_archive_releases(spark: SparkSession, root: str) -> DataFrame:
         F.concat_ws("/", "archive_name", "member_path").alias("provenance"))
     rows = data_rows(read_table(spark, root, "csv_lines")).join(csv_members, "file_id")
     path = table_path(spark, "load_archive_releases", root, "members")
-    _write_partitions(rows.withColumn("period", F.coalesce("period", F.lit("unknown"))), path, ["period"])
+    _write_partitions(rows.withColumn("period", F.coalesce("period", F.lit("unknown"))), path,
+                      ["publication", "period"])
     counts = data_rows(read_table(spark, root, "csv_lines")).groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
     return (kept.join(counts, kept.member_file_id == counts.file_id, "left")
             .select("archive_file_id", "member_path", "member_file_id", "period",
@@ -215,14 +216,12 @@ def parsed_release_fields(spark: SparkSession, root: str) -> tuple[DataFrame, Da
     """``(kept, rejected)``: fields of every CSV data line of landed files and archive
     members, cleaned and period-tagged, and lines with too many fields."""
     lines = read_table(spark, root, "csv_lines")
-    files = csv_manifest(spark, root).select("file_id", "period", "stem", "landed_at")
+    files = csv_manifest(spark, root).select("file_id", "publication", "period", "stem", "landed_at")
     members = (_member_manifest(spark, root).filter(F.col("file_type") == "csv")
-               .select(F.col("member_file_id").alias("file_id"), "period",
+               .select(F.col("member_file_id").alias("file_id"), "publication", "period",
                        file_stem(F.col("member_path")).alias("stem"), "landed_at"))
     meta = files.unionByName(members)
-    parsed = csv.parse_rows(lines)
-    body = lines.filter((F.col("line_no") > 1) & ~is_blank_or_commas(F.col("line"))).select("file_id", "line_no")
-    rows = parsed.join(body, ["file_id", "line_no"], "left_semi")
+    rows = csv.parse_rows(lines.filter((F.col("line_no") == 1) | ~is_blank_or_commas(F.col("line"))))
     rejected = rows.filter("rejected").select("file_id", "line_no", "n_fields", F.size("header").alias("n_header"))
     kept = rows.filter(~F.col("rejected") & F.exists("fields", lambda f: f != ""))
     fields = (kept.select("file_id", "line_no", "fields", F.posexplode("header").alias("pos", "raw"))
@@ -231,7 +230,8 @@ def parsed_release_fields(spark: SparkSession, root: str) -> tuple[DataFrame, Da
                       F.try_element_at("fields", F.col("pos") + 1).alias("v")))
     value = F.when(F.col("v").isNull() | (F.col("v") == "") | is_marker(F.col("v")), F.lit(None)).otherwise(F.col("v"))
     out = (fields.join(meta, "file_id", "left")
-           .select("file_id", "period", "line_no", "col_idx", "column_name", value.alias("value"), "stem", "landed_at"))
+           .select("file_id", "publication", "period", "line_no", "col_idx", "column_name", value.alias("value"),
+                   "stem", "landed_at"))
     return out, rejected
 
 
@@ -239,8 +239,8 @@ def load_csv_releases(spark: SparkSession, root: str) -> DataFrame:
     """All CSV releases parsed, cleaned, typed as text and stored by period.
 
     Writes three tables: ``parsed`` (every file's fields), ``releases`` (the newest
-    revision of each stem and period, partitioned by period, replacing each loaded
-    period) and ``quarantine`` (lines with too many fields, with their count per
+    revision of each publication's stem and period, replacing each loaded period of a
+    publication) and ``quarantine`` (lines with too many fields, with their count per
     file).  Returns the parsed fields of every file.
     """
     out, rejected = parsed_release_fields(spark, root)
@@ -248,12 +248,12 @@ def load_csv_releases(spark: SparkSession, root: str) -> DataFrame:
     out.write.mode("overwrite").parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
     rejected.write.mode("overwrite").parquet(table_path(spark, "load_csv_releases", root, "quarantine"))
-    live = (parsed.select("file_id", "period", "stem", "landed_at").distinct()
-            .groupBy("period", "stem").agg(F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id")))
+    live = (parsed.select("file_id", "publication", "period", "stem", "landed_at").distinct()
+            .groupBy("publication", "period", "stem").agg(F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id")))
     stored = parsed.join(live.select("file_id"), "file_id", "left_semi").withColumn(
         "period", F.coalesce("period", F.lit("unknown")))
     _write_partitions(stored.drop("stem", "landed_at"), table_path(spark, "load_csv_releases", root, "releases"),
-                      ["period"])
+                      ["publication", "period"])
     return parsed.select("file_id", "period", "line_no", "col_idx", "column_name", "value")
 
 

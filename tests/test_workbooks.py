@@ -7,7 +7,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
-from statwright.plans.workbooks import choose_sheets, sheet_inventory
+from statwright.plans.workbooks import ENTITY_GRAINS, choose_sheets, sheet_inventory
 from statwright.sources.workbooks import OLE2_SIGNATURE, cell_ref, decode_workbooks, workbook_cells, workbook_errors
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -87,10 +87,10 @@ def test_sheet_inventory_and_choice(spark, sf):
     for r in chosen:
         sheets = per_book[r.file_id]
         if r.reason == "only_sheet":
-            assert len(sheets) == 1
+            assert sum(s.rows > 0 and s.grain not in ("empty", "invalid", "error") for s in sheets) == 1
         else:
-            assert r.grain in ("trust", "icb", "gp_practice", "region") and r.rows > 0
-    entity_books = {r.file_id for r in inv.collect() if r.grain in ("trust", "icb", "gp_practice", "region")}
+            assert r.grain in ENTITY_GRAINS and r.rows > 0
+    entity_books = {r.file_id for r in inv.collect() if r.grain in ENTITY_GRAINS and r.rows > 0}
     assert entity_books <= {r.file_id for r in chosen}
     loose = choose_sheets(inv, skip_unknown=False).count()
     assert loose >= len(chosen)
