@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MARKER = "▁"
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
+BATCH_TEXTS = 200  # texts whose words are in memory at a time
 BATCH_WORDS = 4_096
 #: Added to the lowest log score for a character that only its bytes can spell.
 UNKNOWN_PENALTY = -10.0
@@ -201,11 +202,15 @@ def encode_texts(spark: SparkSession, documents: DataFrame, model: PieceModel) -
     shared = spark.sparkContext.broadcast(model)  # a vocabulary, about 2 MB
 
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        model = shared.value
         for batch in batches:
-            ids = shared.value.encode(list(batch))
-            yield pd.DataFrame({
-                "token_ids": [np.array(x, np.int32) for x in ids], "n_tokens": [len(x) for x in ids],
-                "round_trip": [shared.value.decode(x) == (t or "") for x, t in zip(ids, batch)]})
+            ids, trips = [], []
+            for at in range(0, len(batch), BATCH_TEXTS):
+                texts = batch.iloc[at:at + BATCH_TEXTS].tolist()
+                encoded = model.encode(texts)
+                trips += [model.decode(x) == (t or "") for x, t in zip(encoded, texts)]
+                ids += [np.array(x, np.int32) for x in encoded]
+            yield pd.DataFrame({"token_ids": ids, "n_tokens": list(map(len, ids)), "round_trip": trips})
 
     added = ("token_ids", "n_tokens", "round_trip")
     kept = [F.col(f"`{c}`") for c in documents.columns if c not in added]
