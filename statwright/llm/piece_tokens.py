@@ -15,7 +15,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MARKER = "▁"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
+KEPT_WORDS = 50_000  # of a full cache: those met first, which are the frequent ones
 BATCH_TEXTS = 200  # texts whose words are in memory at a time
 BATCH_WORDS = 4_096
 #: Added to the lowest log score for a character that only its bytes can spell.
@@ -156,9 +157,9 @@ class PieceModel:
 
     def encode(self, texts: list[str | None]) -> list[list[int]]:
         """Ids of whole texts, each read as if a space came first; null and empty give none."""
+        if len(self.known) > CACHED_WORDS:
+            self.known = dict(islice(self.known.items(), KEPT_WORDS))
         known = self.known
-        if len(known) > CACHED_WORDS:
-            known.clear()
         # Every word has one space more in front than its entry here; only texts with runs of
         # spaces have entries that begin with a space.
         parts = [[] if not t else _WORDS.findall(" " + t) if "  " in t else t.split(" ") for t in texts]
@@ -204,13 +205,12 @@ def encode_texts(spark: SparkSession, documents: DataFrame, model: PieceModel) -
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value
         for batch in batches:
-            ids, trips = [], []
-            for at in range(0, len(batch), BATCH_TEXTS):
+            for at in range(0, max(1, len(batch)), BATCH_TEXTS):
                 texts = batch.iloc[at:at + BATCH_TEXTS].tolist()
-                encoded = model.encode(texts)
-                trips += [model.decode(x) == (t or "") for x, t in zip(encoded, texts)]
-                ids += [np.array(x, np.int32) for x in encoded]
-            yield pd.DataFrame({"token_ids": ids, "n_tokens": list(map(len, ids)), "round_trip": trips})
+                ids = model.encode(texts)
+                yield pd.DataFrame({
+                    "token_ids": [np.array(x, np.int32) for x in ids], "n_tokens": list(map(len, ids)),
+                    "round_trip": [model.decode(x) == (t or "") for x, t in zip(ids, texts)]})
 
     added = ("token_ids", "n_tokens", "round_trip")
     kept = [F.col(f"`{c}`") for c in documents.columns if c not in added]
