@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statwright.functions.text import (clean_header, is_marker, is_plain_integer,
-                                       is_plain_number, safe_identifier, strip_bom)
+                                       is_plain_number, safe_identifier, strip_bom, unique_names)
 from statwright.operators.joins import join_fixed
 from statwright.operators.periods import resolved_periods
 from statwright.session import read_table
@@ -75,12 +75,17 @@ def drop_empty(spark: SparkSession, root: str) -> DataFrame:
 
 
 def column_profiles(fields: DataFrame) -> DataFrame:
-    """Per file column: counts and extremes of its meaningful (non-empty, non-marker)
-    values, from which the narrowest type follows."""
+    """Profile of the values of each file column."""
+    return value_profile(fields, ["file_id", "col_idx"])
+
+
+def value_profile(fields: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key: counts and extremes of the meaningful (non-empty, non-marker) values,
+    from which the narrowest type follows.  Profiles of parts add up to that of the whole."""
     v = F.trim(F.col("value"))
     meaningful = F.col("value").isNotNull() & (v != "") & ~is_marker(F.col("value"))
     return (fields.withColumn("v", F.when(meaningful, v))
-            .groupBy("file_id", "col_idx")
+            .groupBy(*keys)
             .agg(F.count("v").alias("n"),
                  F.count_if(is_plain_integer(F.col("v"))).alias("n_int"),
                  F.count_if(is_plain_number(F.col("v"))).alias("n_num"),
@@ -144,24 +149,24 @@ def _current_first_mappings(spark: SparkSession, root: str) -> DataFrame:
                         "mappings_version")
 
 
-def apply_mappings(spark: SparkSession, root: str) -> DataFrame:
-    """Rename each file's columns by its publication's saved mapping and stamp the period."""
-    lines = _lines(spark, root)
+def mapped_columns(spark: SparkSession, root: str, lines: DataFrame) -> DataFrame:
+    """``file_id, col_idx, name, semantic_name``: each header position under its publication's
+    saved mapping, unique within the file."""
     names = header_names(lines)
     maps = _current_first_mappings(spark, root)
     mapped = (join_fixed(names, maps, "publication", "left")
-              .withColumn("mapped", F.coalesce(F.try_element_at("column_mappings", F.col("name")),
-                                               F.col("name")))
-              .withColumn("mapped", F.when(F.col("mapped") == "period", "source_period")
+              .withColumn("mapped", F.coalesce(F.try_element_at("column_mappings", F.col("name")), F.col("name")))
+              .withColumn("semantic_name", F.when(F.col("mapped") == "period", "source_period")
                           .otherwise(F.col("mapped"))))
-    w = Window.partitionBy("file_id", "mapped").orderBy("col_idx")
-    suffixed = mapped.withColumn("k", F.row_number().over(w) - 1).withColumn(
-        "semantic_name", F.when(F.col("k") == 0, F.col("mapped"))
-        .otherwise(F.concat_ws("_", F.col("mapped"), F.col("k").cast("string"))))
+    return (unique_names(mapped, ["file_id"], "semantic_name", "col_idx")
+            .select("file_id", F.col("col_idx").cast("int"), "name", "semantic_name"))
+
+
+def apply_mappings(spark: SparkSession, root: str) -> DataFrame:
+    """Rename each file's columns by its publication's saved mapping and stamp the period."""
     periods = resolved_periods(spark, root).select("file_id", "period")
-    return (suffixed.join(periods, "file_id", "left")
-            .select("file_id", F.col("col_idx").cast("int"), F.col("name").alias("original_name"),
-                    "semantic_name", "period"))
+    return (mapped_columns(spark, root, _lines(spark, root)).join(periods, "file_id", "left")
+            .select("file_id", "col_idx", F.col("name").alias("original_name"), "semantic_name", "period"))
 
 
 def _file_names(lines: DataFrame) -> DataFrame:

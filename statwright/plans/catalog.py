@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from statwright.plans.typed_tables import register_tables
 from statwright.sources.configs import (column_mapping_entries, current_configs, sheet_mappings)
 from statwright.sources.load_log import current_loads
 from statwright.session import read_table
@@ -313,7 +314,7 @@ ROWS_PER_PERIOD_SQL = f"""
 SELECT table_name, period, sum(rows_loaded) AS rows FROM ({CURRENT_LOADS_SQL}) GROUP BY 1, 2
 """
 
-# Tables a user query may name, besides views the caller registers.
+# Control tables a user query may name, besides the loaded tables and views the caller registers.
 QUERYABLE_TABLES = ["load_log", "pipeline_configs", "naming_calls", "run_log", "release_files"]
 
 # Default row cap of a user query.
@@ -339,7 +340,9 @@ def run_select(spark: SparkSession, sql: str, limit: int = DEFAULT_QUERY_LIMIT)
 
 def sql_query(spark: SparkSession, root: str, sql: str = DEFAULT_QUERY,
               limit: int = DEFAULT_QUERY_LIMIT) -> DataFrame:
-    """A user SELECT over the control tables and catalog views, with a default cap."""
+    """A user SELECT over the loaded tables (by publication name), control tables and catalog
+    views, with a default cap."""
+    register_tables(spark, root)
     for name in QUERYABLE_TABLES:
         read_table(spark, root, name).createOrReplaceTempView(name)
     table_stats(spark, root).createOrReplaceTempView("table_stats")
