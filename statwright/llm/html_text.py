@@ -25,10 +25,13 @@ from pyspark.sql import functions as F
 from .boosted_trees import BoostedTrees, fit_trees
 
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q "
-                   "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+                   "rp rt ruby s samp small span strike strong sub sup time tt u var wbr object param embed "
+                   "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot "
+                   "mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no text of the page; the source up to their end tag is skipped.
-SKIPPED = frozenset("script style noscript template svg textarea title iframe object select math canvas".split())
+#: An annotation repeats its formula in another notation, which browsers do not show.
+SKIPPED = frozenset("script style noscript template svg textarea title iframe select canvas annotation annotation-xml".split())
 #: A start tag on the left ends an open element on the right, up to the nearest element in SCOPES.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}

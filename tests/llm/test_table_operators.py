@@ -115,6 +115,13 @@ def test_extractor_on_pages_it_was_not_fitted_on(spark):
     assert got[1] == (text, len(text)) and got[2] == got[3] == ("", 0) and len(got) == 5
 
 
+def test_formulas_and_objects_are_text():
+    page = html_text.parse_page(
+        "<article><p>where <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding=tex>x = 2</annotation>"
+        "</semantics></math> is</p><p>See <object data=a.pdf><param name=a value=b>the report</object> here</p></article>")
+    assert [run for _, run, _ in page.runs] == ["where x=2 is", "See the report here"]
+
+
 # ---------------------------------------------------------------- inner products
 
 def test_top_products_match_brute_force(spark, monkeypatch):
