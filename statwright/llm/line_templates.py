@@ -22,24 +22,31 @@ LEADING_TOKENS = 3
 #: A template must cover so many literal tokens over all documents that hold it: a passage
 #: of 20 words recurs with its second document, a line of 4 words with its tenth.
 MIN_MASS = 40
-#: Largest share of learnt variable fields in a template, in percent.
+#: Largest share of variable fields in a template, in percent; other lines recur only word for word.
 MAX_VARIABLE = 30
 
+_NUMBER = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 
-def masked_line(line: Column) -> Column:
-    """A line with single spaces and ``*`` for every token that holds a digit."""
+
+def plain_line(line: Column) -> Column:
+    """A line with single spaces, and how many of its tokens hold a digit."""
     plain = F.when(line.rlike(r"[\t\r\f\x0B]|  "), F.regexp_replace(line, r"\s+", " ")).otherwise(line)
     plain = F.trim(plain)
-    return F.when(line.rlike("[0-9]"), F.regexp_replace(plain, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", "*")).otherwise(plain)
+    numbers = F.when(line.rlike("[0-9]"), F.regexp_count(plain, F.lit(_NUMBER))).otherwise(0)
+    return F.struct(plain.alias("line"), numbers.alias("numbers"))
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """One row per non-blank line: place, tokens, leaf of the tree and hash of the masked line."""
+    """One row per non-blank line: place, literal tokens, leaf of the tree and hash of the masked line."""
     split = documents.select(
         F.col("doc_id"), F.xxhash64("doc_id", "text").alias("_doc"),
-        F.posexplode(F.transform(F.split("text", "\n"), masked_line)).alias("_place", "_line")).where("_line <> ''")
-    tokens = F.length("_line") - F.length(F.replace("_line", F.lit(" "))) + 1
-    return split.select("doc_id", "_doc", "_place", "_line", tokens.alias("_tokens"),
+        F.posexplode(F.transform(F.split("text", "\n"), plain_line)).alias("_place", "_plain")).where("_plain.line <> ''")
+    line, numbers = F.col("_plain.line"), F.col("_plain.numbers")
+    tokens = F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
+    masked = F.when((numbers > 0) & (100 * numbers <= MAX_VARIABLE * tokens), F.regexp_replace(line, _NUMBER, "*")).otherwise(line)
+    split = split.select("doc_id", "_doc", "_place", masked.alias("_line"), (tokens - numbers).alias("_words"), tokens.alias("_tokens"))
+    tokens = F.col("_tokens")
+    return split.select("doc_id", "_doc", "_place", "_line", "_words",
                         F.xxhash64(tokens, F.substring_index("_line", " ", LEADING_TOKENS)).alias("_leaf"),
                         F.xxhash64("_line").alias("_hash"))
 
@@ -51,15 +58,17 @@ def _learnt_templates(lines: DataFrame, narrow: DataFrame) -> DataFrame:
     texts = (probe(lines.select("_leaf", "_hash", "_line"), "_leaf", bloom_filter(shared, "_leaf"))
              .where("_maybe").groupBy("_leaf", "_hash").agg(F.first("_line").alias("_line")))
     tokens = texts.select("_leaf", "_hash", F.posexplode(F.split("_line", " ")).alias("_at", "_token"))
-    tokens = tokens.select("_leaf", "_hash", F.xxhash64("_leaf", "_at", "_token").alias("_token"))
+    tokens = tokens.select("_leaf", "_hash", F.xxhash64("_leaf", "_at", "_token").alias("_token"),
+                           (~F.col("_token").rlike(r"[0-9]|^\*$")).alias("_word"))
     literal = (tokens.groupBy("_token").agg(F.min("_hash").alias("_a"), F.max("_hash").alias("_b"))
                .where("_a <> _b").select("_token", F.lit(1).alias("_literal")))
     # The exclusive or of the literals' hashes is the same in any order and sums up early.
     templates = (tokens.join(literal, "_token", "left").groupBy("_leaf", "_hash")
                  .agg(F.bit_xor(F.when(F.col("_literal") == 1, F.col("_token"))).alias("_template"),
-                      F.count("_literal").alias("_literals"), F.count("*").alias("_all")))
+                      F.count("_literal").alias("_fixed"), F.count("*").alias("_all"),
+                      F.count_if((F.col("_literal") == 1) & F.col("_word")).alias("_literals")))
     variable = F.col("_all") - F.col("_literals")
-    return (templates.where((variable > 0) & (100 * variable <= MAX_VARIABLE * F.col("_all")))
+    return (templates.where((F.col("_all") > F.col("_fixed")) & (100 * variable <= MAX_VARIABLE * F.col("_all")))
             .select("_hash", F.xxhash64("_leaf", "_template").alias("_template"), "_literals"))
 
 
@@ -67,7 +76,8 @@ def drop_recurring_lines(documents: DataFrame, min_mass: int = MIN_MASS) -> Data
     """Remove recurring lines; returns all columns plus ``n_dropped_lines`` (long).
 
     A line goes if its template occurs in several documents, with at least min_mass literal
-    tokens in all of them together, and this is not the one with the smallest doc_id.
+    tokens in all of them together, and this is not the one with the smallest doc_id.  Tokens
+    with digits are no literals, so lines of numbers alone stay.
     Blank lines stay.  Rows that agree in doc_id and text are one document and treated alike.
     A null text stays null, and a text whose lines all go becomes empty; no row is lost.  An
     existing column n_dropped_lines is replaced.
@@ -77,7 +87,7 @@ def drop_recurring_lines(documents: DataFrame, min_mass: int = MIN_MASS) -> Data
     learnt = _learnt_templates(lines, narrow)
     placed = narrow.join(learnt, "_hash", "left").select(
         "doc_id", "_doc", "_place", F.coalesce("_template", "_hash").alias("_template"),
-        F.coalesce("_literals", "_tokens").alias("_literals"))
+        F.coalesce("_literals", "_words").alias("_literals"))
     holders = placed.groupBy("_template", "doc_id", "_doc").agg(F.max("_literals").alias("_literals"))
     recurring = (holders.groupBy("_template")
                  .agg(F.count("*").alias("_documents"), F.max("_literals").alias("_literals"),
