@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table
-from . import html_text, line_templates, near_duplicates, piece_tokens, quality_rules, source_mixing, top_k, toxicity
+from . import (html_text, line_templates, near_duplicates, piece_tokens, quality_rules, sequence_packing, source_mixing,
+               token_alignment, top_k, toxicity)
 
 
 def recurring_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -74,3 +75,25 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     vectors = (read_table(spark, root, "embeddings").where(F.coalesce(finite, F.lit(False)))
                .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector")))
     return top_k.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def packed_documents(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """The place of every document's ids in training sequences of 2,048 ids.
+
+    vocabulary: a tokenizer file; by default word_bpe_49k.json in TOKENIZER_DIR.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    ids = sequence_packing.encode_documents(spark, F.col("text"), vocabulary)
+    pieces = sequence_packing.cut_documents(documents, ids)
+    return sequence_packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def aligned_tokens(spark: SparkSession, root: str, byte_level: str | None = None, pieces: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in every document.
+
+    byte_level, pieces: vocabulary files; by default byte_bpe_50k.json and piece_bpe_32k.model in TOKENIZER_DIR.
+    """
+    byte_level = byte_level or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    return token_alignment.align_documents(documents, byte_level, pieces or vocabulary_path())
