@@ -13,24 +13,31 @@ for a billion documents as for a thousand.  Every piece then finds its place by
 
 from __future__ import annotations
 
-from array import array
+import os
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .byte_level import token_bytes
 
 CAPACITY = 2048
 SEPARATOR = 0  # follows the ids of every document
 ID_BYTES = 4
 CACHED_WORDS = 300_000
+KEPT_WORDS = 100_000  # of a full cache: those met first, which are the frequent ones
 BATCH_TEXTS = 500
 RANKED_TOGETHER = 50_000  # pieces of one length that a window orders at a time, about
 
+END = "</w>"  # of a token that ends a word
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 PLAN = "length int, first_rank long, end_rank long, first_sequence long, per_sequence long, first_offset long"
 
 
@@ -93,23 +100,50 @@ def plan_packing(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple
 
 
 class _WordIds:
-    """A tokenizer that never joins text across white space, with the ids of words seen before."""
+    """A tokenizer that never joins text across white space, with the ids of words seen before.
+
+    Most new words are plain letters, perhaps with marks behind.  The same merges run on these many
+    times faster in a plain table of merges, where a zero byte stands for the end of a word.
+    """
 
     def __init__(self, vocabulary: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_str(vocabulary), {}
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.known: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {"": b""}
+        ids = self.tokenizer.get_vocab(False)
+        ends = {token_bytes(token[:-len(END)]) + b"\0": number for token, number in ids.items() if token.endswith(END)}
+        inner = {token_bytes(token): number for token, number in ids.items() if not token.endswith(END)}
+        inner[b"\0"] = len(ids)  # always merged away
+        self.letters = tiktoken.Encoding("letters", pat_str=r"[^\x00]+\x00", special_tokens={}, mergeable_ranks=inner | ends)
+        self.last = np.zeros(len(ids) + 1, bool)
+        self.last[list(ends.values())] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, little-endian."""
         parts = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list(set().union(*parts).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = array("I", found.ids).tobytes()
+            self.known, self.marks = dict(islice(self.known.items(), KEPT_WORDS)), {"": b""}
+        self._learn(set().union(*parts).difference(self.known))
         return [b"".join(map(self.known.__getitem__, p)) for p in parts]
 
+    def _learn(self, new: set[str]) -> None:
+        plain = [m for m in map(_PLAIN.fullmatch, new) if m]
+        self.marks |= self._tokenized({m[2] for m in plain}.difference(self.marks))
+        self.known |= self._tokenized(new.difference(m[0] for m in plain))
+        ids = np.array(self.letters.encode_ordinary("".join(f"{m[1].lower()}\0" for m in plain)), "<u4")
+        joined, at = ids.tobytes(), 0
+        for m, end in zip(plain, ((np.flatnonzero(self.last[ids]) + 1) * ID_BYTES).tolist()):
+            self.known[m[0]] = joined[at:end] + self.marks[m[2]]
+            at = end
+
+    def _tokenized(self, words: set[str]) -> dict[str, bytes]:
+        found = self.tokenizer.encode_batch_fast(list(words), add_special_tokens=False)
+        return {word: np.array(x.ids, "<u4").tobytes() for word, x in zip(words, found)}
+
 
 @lru_cache(maxsize=1)
 def _word_ids(vocabulary: str) -> _WordIds:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir, materialize
+from .byte_level import token_bytes
 
 WORK = 1 << 16  # ends of both sides in a piece of the merge
 BATCH_CHARACTERS = 500_000  # text that is aligned at a time
@@ -85,13 +86,9 @@ class Aligner:
         import tiktoken
         from sentencepiece import SentencePieceProcessor
 
-        # Bytes that print stand for themselves in the file, the others for characters from 256 on.
-        shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
-        hidden = [b for b in range(256) if b not in shown]
-        byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
         described = json.loads(byte_level)
         special = {t["id"] for t in described["added_tokens"]}
-        ids = {bytes(byte_of[c] for c in token): i for token, i in described["model"]["vocab"].items() if i not in special}
+        ids = {token_bytes(token): i for token, i in described["model"]["vocab"].items() if i not in special}
         self.byte_level = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ids, special_tokens={})
         spelled = [b""] * (1 + max(ids.values()))
         for token, i in ids.items():

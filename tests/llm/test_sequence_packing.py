@@ -78,3 +78,15 @@ def test_ids_come_back_from_the_sequences(spark):
             got.append((doc_id, struct.unpack(f"<{len(whole) // 4}I", whole)))
     assert sorted(got) == want
     assert sequence_packing.pack_pieces(pieces.limit(0), 100).count() == 0
+
+
+def test_known_words_have_the_ids_of_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    words, tokenizer, pick = sequence_packing._WordIds(vocabulary), Tokenizer.from_str(vocabulary), random.Random(2)
+    parts = ["the", "Th", "ing", "er", "tion", "a", "x", "qu", "ZZ", "ess", ",", ".", "'s", "!?", "é", "7", "<|", "É", "ßen", "µ", " ", "\n", "'", "ly"]
+    texts = ["".join(pick.choices(parts, k=pick.randrange(60))) for _ in range(4000)]
+    assert words.encode(texts) == [struct.pack(f"<{len(x)}I", *x) for x in (
+        t.ids for t in tokenizer.encode_batch(texts, add_special_tokens=False))]
