@@ -15,7 +15,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MARKER = "▁"
-CACHED_WORDS = 150_000
-KEPT_WORDS = 50_000  # of a full cache: those met first, which are the frequent ones
+CACHED_WORDS = 200_000
+KEPT_WORDS = 100_000  # of a full cache: those met first, which are the frequent ones
 BATCH_TEXTS = 200  # texts whose words are in memory at a time
 BATCH_WORDS = 4_096
+LONG_WORD = 64  # characters from which a run without spaces is segmented alone
 #: Added to the lowest log score for a character that only its bytes can spell.
 UNKNOWN_PENALTY = -10.0
 
@@ -51,7 +52,7 @@ class PieceModel:
     spelled: list[bytes]  # by id; empty for control pieces
     byte_ids: np.ndarray  # id of each byte's own piece
     longest: int
-    known: dict[str, list[int]] = field(default_factory=dict)  # words seen so far and their ids
+    known: dict[str, bytes] = field(default_factory=dict)  # words seen so far and their ids
 
     @classmethod
     def build(cls, pieces: list[str | None], scores: np.ndarray, byte_ids: np.ndarray) -> PieceModel:
@@ -105,8 +106,8 @@ class PieceModel:
         end = int(np.flatnonzero(used).max()) + 257
         return base[:end], check[:end], place
 
-    def segment(self, words: list[bytes]) -> list[list[int]]:
-        """The best ids of each word; all words advance through their bytes together."""
+    def segment(self, words: list[bytes]) -> list[bytes]:
+        """The best ids of each word, 32-bit; all words advance through their bytes together."""
         count, lengths = len(words), np.array([len(w) for w in words])
         width = int(lengths.max())
         text = np.frombuffer(b"".join(w.ljust(width + 1, b"\0") for w in words), np.uint8).reshape(count, width + 1)
@@ -134,20 +135,56 @@ class PieceModel:
             bare = np.flatnonzero(~alone)
             self._relax(best, came, used, rows[bare], i, np.minimum(char_end[bare], lengths[rows[bare]]),
                         np.full(len(bare), unknown), np.full(len(bare), -1))
-        out = []
-        for word, end, starts, numbers in zip(words, lengths.tolist(), came.tolist(), used.tolist()):
-            ids: list[int] = []
-            while end:
-                start, number = starts[end], numbers[end]
-                if number >= 0:
-                    ids.append(number)
-                else:
-                    ids.extend(self.byte_ids[list(word[start:end])][::-1].tolist())
-                end = start
-            ids.reverse()
-            out.append(ids)
+        # The way back, also for all words at once; ids fill the rows from the right.
+        ids, size = np.empty((count, width), np.int32), np.zeros(count, np.int64)
+        rows, end, spelled_out = np.arange(count), lengths, np.zeros(count, bool)
+        while len(rows):
+            size[rows] += 1
+            ids[rows, width - size[rows]] = number = used[rows, end]
+            spelled_out[rows[number < 0]] = True
+            end = came[rows, end]
+            rows, end = rows[end > 0], end[end > 0]
+        joined = ids[np.arange(width) >= width - size[:, None]].tobytes()
+        ends = np.cumsum(size) * 4
+        out = [joined[a:b] for a, b in zip((ends - size * 4).tolist(), ends.tolist())]
+        for row in np.flatnonzero(spelled_out).tolist():
+            out[row] = self._way(words[row], came[row].tolist(), used[row].tolist())
         return out
 
+    def segment_long(self, word: bytes) -> bytes:
+        """The same for one word of any length, byte by byte."""
+        base, check, piece, score = (memoryview(x) for x in (self.base, self.check, self.piece, self.score))
+        unknown, length = float(self.score.min()) + UNKNOWN_PENALTY, len(word)
+        best, came, used = [-np.inf] * (length + 1), [0] * (length + 1), [-1] * (length + 1)
+        best[0] = 0.0
+        for i, byte in enumerate(word):
+            here = best[i]
+            if byte & 0xC0 == 0x80 or here == -np.inf:
+                continue
+            char_end, state, alone = i + (1 if byte < 0x80 else 2 if byte < 0xE0 else 3 if byte < 0xF0 else 4), 0, False
+            for j in range(i, length):
+                following = base[state] + word[j]
+                if check[following] != state:
+                    break
+                state = following
+                number = piece[state]
+                if number >= 0:
+                    alone = alone or j + 1 == char_end
+                    if here + score[number] > best[j + 1]:
+                        best[j + 1], came[j + 1], used[j + 1] = here + score[number], i, number
+            if not alone and here + unknown > best[char_end]:
+                best[char_end], came[char_end], used[char_end] = here + unknown, i, -1
+        return self._way(word, came, used)
+
+    def _way(self, word: bytes, came: list[int], used: list[int]) -> bytes:
+        """The ids from the end of a word back to its start; characters without a piece as bytes."""
+        ids, end = [], len(word)
+        while end:
+            start, number = came[end], used[end]
+            ids += [number] if number >= 0 else self.byte_ids[list(word[start:end])][::-1].tolist()
+            end = start
+        return np.array(ids[::-1], np.int32).tobytes()
+
     @staticmethod
     def _relax(best, came, used, rows, start, ends, gain, number):
         total = best[rows, start] + gain
@@ -155,7 +192,7 @@ class PieceModel:
         rows, ends = rows[better], ends[better]
         best[rows, ends], came[rows, ends], used[rows, ends] = total[better], start, number[better]
 
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of whole texts, each read as if a space came first; null and empty give none."""
         if len(self.known) > CACHED_WORDS:
             self.known = dict(islice(self.known.items(), KEPT_WORDS))
@@ -163,32 +200,40 @@ class PieceModel:
         # Every word has one space more in front than its entry here; only texts with runs of
         # spaces have entries that begin with a space.
         parts = [[] if not t else _WORDS.findall(" " + t) if "  " in t else t.split(" ") for t in texts]
-        new = sorted(set(chain.from_iterable(parts)).difference(known), key=len)
-        # Long runs without a space are segmented alone, so that padding stays small.
-        usual = bisect_left(new, 64, key=len)
-        groups = [new[at:at + BATCH_WORDS] for at in range(0, usual, BATCH_WORDS)] + [[w] for w in new[usual:]]
-        for group in groups:
+        new = sorted(set().union(*parts).difference(known), key=len)
+        usual = bisect_left(new, LONG_WORD, key=len)
+        for at in range(0, usual, BATCH_WORDS):
+            group = new[at:min(at + BATCH_WORDS, usual)]
             known.update(zip(group, self.segment([f" {w}".encode() for w in group])))
-        return [list(chain.from_iterable(map(known.__getitem__, p))) for p in parts]
+        long = {w: self.segment_long(f" {w}".encode()) for w in new[usual:]}  # seldom met again
+        return [np.frombuffer(b"".join([known[w] if w in known else long[w] for w in p] if long else map(known.__getitem__, p)), np.int32)
+                for p in parts]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of a list of ids, without the space that encoding put first."""
-        return b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace")[1:]
+        return b"".join(map(self.spelled.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
 _WORDS = re.compile(" ( *[^ ]*)")
 
 
+def log_scores(given: np.ndarray) -> np.ndarray:
+    """The scores of a vocabulary; where they are whole numbers that only rank the pieces, log scores by rank."""
+    if (given != np.round(given)).any():
+        return given
+    ranks = np.argsort(np.argsort(-given, kind="stable"), kind="stable")
+    return ranked_log_scores(len(given))[ranks]
+
+
 def load_pieces(path: str) -> PieceModel:
-    """Read a vocabulary file with byte pieces; ranks become log scores where it has no better."""
+    """Read a vocabulary file with byte pieces."""
     from sentencepiece import SentencePieceProcessor
 
     file = SentencePieceProcessor(model_file=path)
     ids = range(file.get_piece_size())
     plain = [i for i in ids if not (file.is_byte(i) or file.is_control(i) or file.is_unknown(i) or file.is_unused(i))]
-    scores, given = np.zeros(len(ids)), np.array([file.get_score(i) for i in plain])
-    ranks = np.argsort(np.argsort(-given, kind="stable"), kind="stable")
-    scores[plain] = ranked_log_scores(len(plain))[ranks]
+    scores = np.zeros(len(ids))
+    scores[plain] = log_scores(np.array([file.get_score(i) for i in plain], float))
     scores[np.setdiff1d(ids, plain)] = scores[plain].min()
     chosen = set(plain)
     return PieceModel.build([file.id_to_piece(i) if i in chosen else None for i in ids], scores, np.array([file.piece_to_id(f"<0x{b:02X}>") for b in range(256)]))
@@ -209,7 +254,7 @@ def encode_texts(spark: SparkSession, documents: DataFrame, model: PieceModel) -
                 texts = batch.iloc[at:at + BATCH_TEXTS].tolist()
                 ids = model.encode(texts)
                 yield pd.DataFrame({
-                    "token_ids": [np.array(x, np.int32) for x in ids], "n_tokens": list(map(len, ids)),
+                    "token_ids": ids, "n_tokens": list(map(len, ids)),
                     "round_trip": [model.decode(x) == (t or "") for x, t in zip(ids, texts)]})
 
     added = ("token_ids", "n_tokens", "round_trip")
