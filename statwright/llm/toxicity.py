@@ -5,8 +5,8 @@ labelled text that names a group (women, Muslims, ...), a twin with the group ex
 another of its kind takes part in the training: a change of score between the twins is
 penalised, so the mention of a group alone moves no score.
 
-Labelled rows are sampled up to a fixed bound and fitted on the Spark driver with numpy.  The
-model is a small dictionary that goes to the tasks, which score whole texts.
+Labelled rows are sampled up to a fixed bound and fitted with numpy in one task.  The model is a
+small dictionary that goes to the tasks, which score whole texts.
 """
 
 from __future__ import annotations
@@ -96,7 +96,7 @@ def _featurise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         words = [words_of(t) for t in batch["text"]]
         twins = [swap_identity(w) for w in words]
-        yield pd.DataFrame({"toxic": batch["toxic"], "features": [hashed(w) for w in words],
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "features": [hashed(w) for w in words],
                             "twin": [None if t is None else hashed(t) for t in twins]})
 
 
@@ -115,11 +115,16 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAM
     # At most sample_rows narrow rows, so the broadcast is bounded.
     sample = F.broadcast(halves[0].unionByName(halves[1]))
     rows = (documents.select("doc_id", "text").join(sample, "doc_id").dropDuplicates(["doc_id"])
-            .select("text", "toxic").mapInPandas(_featurise, "toxic int, features array<int>, twin array<int>")
-            .toPandas())
-    if rows["toxic"].nunique() < 2:
-        return ToxicityModel()
-    return _fit(rows, swap_penalty)
+            .mapInPandas(_featurise, "doc_id long, toxic int, features array<int>, twin array<int>"))
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = pd.concat(list(batches) or [pd.DataFrame({"doc_id": [], "toxic": []})]).sort_values("doc_id", ignore_index=True)
+        if found["toxic"].nunique() == 2:
+            model = _fit(found, swap_penalty)
+            yield pd.DataFrame({"feature": pd.Series([None, *model.weights], dtype="Int32"), "weight": [model.bias, *model.weights.values()]})
+
+    weights = {r["feature"]: r["weight"] for r in rows.repartition(1).mapInPandas(fit, "feature int, weight double").collect()}
+    return ToxicityModel(weights.pop(None), weights) if weights else ToxicityModel()
 
 
 class _Sparse:
