@@ -1,29 +1,38 @@
 """Dropping lines that recur across documents, recognised by their template.
 
 Lines are parsed like log messages in a tree of fixed depth: first by their number of
-tokens, then by their leading tokens; tokens with digits are variable fields at any place.
-In a leaf, a token that only one of the lines has at its place is a variable field too, so
-"Posted by Anna in News" and "Posted by Bob in News" share one template.  A template that
-enough documents hold is kept in the first of them and dropped from the others.
-
-The texts are read where they lie: what is shuffled are hashes of lines, and the words of
-the few lines that share their leaf with another line.
+tokens, then by some of their leading tokens.  Each line descends along two branches that
+look at different leading places, so a variable field among them spoils one branch at most.
+In a leaf, a token is literal if a good part of the leaf's distinct lines have it at its
+place; any other token is a variable field, however often its value recurs.  The measure is
+a share, so it works alike on ten lines and on billions.  Tokens with digits are variable
+fields at any place.  "Posted by Anna in News" and "Posted by Bob in Sport" share the
+template "Posted by * in *".
+
+A template that enough documents hold is kept in the first of them and dropped from the
+others.  The texts are read where they lie: what is shuffled are hashes of lines, and the
+words of the lines that share a leaf with another line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
 from .bloom import bloom_filter, probe
 
-LEADING_TOKENS = 3
+#: Places of the tokens that each branch of the tree looks at, counted from 1.
+BRANCHES = ((1, 2, 4), (3, 5, 6))
 #: A template must cover so many literal tokens over all documents that hold it: a passage
 #: of 20 words recurs with its second document, a line of 4 words with its tenth.
 MIN_MASS = 40
 #: Largest share of variable fields in a template, in percent; other lines recur only word for word.
-MAX_VARIABLE = 30
+MAX_VARIABLE = 40
+#: Fewest literal tokens of a template with variable fields.
+MIN_LITERALS = 3
+#: A literal token is held by more than one line and this share of the leaf's distinct lines.
+LITERAL_SHARE = 0.25
 
 _NUMBER = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 
@@ -43,41 +52,62 @@ def _lines(documents: DataFrame) -> DataFrame:
         F.posexplode(F.transform(F.split("text", "\n"), plain_line)).alias("_place", "_plain")).where("_plain.line <> ''")
     line, numbers = F.col("_plain.line"), F.col("_plain.numbers")
     tokens = F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
-    masked = F.when((numbers > 0) & (100 * numbers <= MAX_VARIABLE * tokens), F.regexp_replace(line, _NUMBER, "*")).otherwise(line)
+    template = (numbers > 0) & (100 * numbers <= MAX_VARIABLE * tokens) & (tokens - numbers >= MIN_LITERALS)
+    masked = F.when(template, F.regexp_replace(line, _NUMBER, "*")).otherwise(line)
     split = split.select("doc_id", "_doc", "_place", masked.alias("_line"), (tokens - numbers).alias("_words"), tokens.alias("_tokens"))
-    tokens = F.col("_tokens")
-    return split.select("doc_id", "_doc", "_place", "_line", "_words",
-                        F.xxhash64(tokens, F.substring_index("_line", " ", LEADING_TOKENS)).alias("_leaf"),
+    head = F.split(F.substring_index("_line", " ", max(map(max, BRANCHES))), " ")
+    split = split.withColumn("_head", head)
+    leaves = [F.xxhash64("_tokens", F.lit(number), *[F.get("_head", F.lit(place - 1)) for place in branch])
+              for number, branch in enumerate(BRANCHES)]
+    return split.select("doc_id", "_doc", "_place", "_line", "_words", F.array(*leaves).alias("_leaves"),
                         F.xxhash64("_line").alias("_hash"))
 
 
 def _learnt_templates(lines: DataFrame, narrow: DataFrame) -> DataFrame:
-    """Template and number of literal tokens of the lines that have learnt variable fields."""
-    shared = (narrow.groupBy("_leaf").agg(F.min("_hash").alias("_a"), F.max("_hash").alias("_b"))
-              .where("_a <> _b").select("_leaf"))
-    texts = (probe(lines.select("_leaf", "_hash", "_line"), "_leaf", bloom_filter(shared, "_leaf"))
+    """Templates and their number of literal tokens for the lines that have learnt variable fields."""
+    shared = (narrow.select("_hash", F.explode("_leaves").alias("_leaf")).distinct()
+              .groupBy("_leaf").agg(F.count("*").alias("_lines")).where("_lines > 1"))
+    texts = (probe(lines.select("_hash", "_line", F.explode("_leaves").alias("_leaf")), "_leaf", bloom_filter(shared, "_leaf"))
              .where("_maybe").groupBy("_leaf", "_hash").agg(F.first("_line").alias("_line")))
     tokens = texts.select("_leaf", "_hash", F.posexplode(F.split("_line", " ")).alias("_at", "_token"))
     tokens = tokens.select("_leaf", "_hash", F.xxhash64("_leaf", "_at", "_token").alias("_token"),
                            (~F.col("_token").rlike(r"[0-9]|^\*$")).alias("_word"))
-    literal = (tokens.groupBy("_token").agg(F.min("_hash").alias("_a"), F.max("_hash").alias("_b"))
-               .where("_a <> _b").select("_token", F.lit(1).alias("_literal")))
+    literal = (tokens.groupBy("_token").agg(F.count("*").alias("_holders"), F.first("_leaf").alias("_leaf"))
+               .where("_holders > 1").join(shared, "_leaf")
+               .where(F.col("_holders") > 1 + LITERAL_SHARE * F.col("_lines")).select("_token", F.lit(1).alias("_literal")))
     # The exclusive or of the literals' hashes is the same in any order and sums up early.
     templates = (tokens.join(literal, "_token", "left").groupBy("_leaf", "_hash")
                  .agg(F.bit_xor(F.when(F.col("_literal") == 1, F.col("_token"))).alias("_template"),
                       F.count("_literal").alias("_fixed"), F.count("*").alias("_all"),
                       F.count_if((F.col("_literal") == 1) & F.col("_word")).alias("_literals")))
     variable = F.col("_all") - F.col("_literals")
-    return (templates.where((F.col("_all") > F.col("_fixed")) & (100 * variable <= MAX_VARIABLE * F.col("_all")))
+    return (templates.where((F.col("_all") > F.col("_fixed")) & (F.col("_literals") >= MIN_LITERALS)
+                            & (100 * variable <= MAX_VARIABLE * F.col("_all")))
             .select("_hash", F.xxhash64("_leaf", "_template").alias("_template"), "_literals"))
 
 
+def _recurring_places(placed: DataFrame, recurring: DataFrame, min_mass: int) -> DataFrame:
+    """Places to drop in each document: recurring lines that weigh enough alone or with their neighbours."""
+    ordered = Window.partitionBy("_doc").orderBy("_place")
+    before = F.lag("_place").over(ordered)
+    # A blank line may lie between two lines of a passage.
+    found = (placed.join(recurring, "_template").where("_doc <> _first")
+             .select("_doc", "_place", "_documents", "_literals", "_mass", before.alias("_before"))
+             .withColumn("_run", F.sum(F.when(F.col("_place") - F.col("_before") <= 2, 0).otherwise(1)).over(ordered)))
+    run = Window.partitionBy("_doc", "_run")
+    words = F.sum(F.when(F.col("_place") == F.col("_before"), 0).otherwise(F.col("_literals"))).over(run)
+    return (found.withColumn("_passage", words * F.min("_documents").over(run))
+            .where(F.greatest("_mass", "_passage") >= min_mass)
+            .groupBy("_doc").agg(F.collect_set("_place").alias("_dropped")))
+
+
 def drop_recurring_lines(documents: DataFrame, min_mass: int = MIN_MASS) -> DataFrame:
     """Remove recurring lines; returns all columns plus ``n_dropped_lines`` (long).
 
-    A line goes if its template occurs in several documents, with at least min_mass literal
-    tokens in all of them together, and this is not the one with the smallest doc_id.  Tokens
-    with digits are no literals, so lines of numbers alone stay.
+    A line goes if one of its templates occurs in several documents, with at least min_mass
+    literal tokens in all of them together, and this is not the one with the smallest doc_id.
+    Consecutive recurring lines count together, so a wrapped passage goes like one on a single
+    line.  Tokens with digits are no literals, so lines of numbers alone stay.
     Blank lines stay.  Rows that agree in doc_id and text are one document and treated alike.
     A null text stays null, and a text whose lines all go becomes empty; no row is lost.  An
     existing column n_dropped_lines is replaced.
@@ -90,11 +120,10 @@ def drop_recurring_lines(documents: DataFrame, min_mass: int = MIN_MASS) -> Data
         F.coalesce("_literals", "_words").alias("_literals"))
     holders = placed.groupBy("_template", "doc_id", "_doc").agg(F.max("_literals").alias("_literals"))
     recurring = (holders.groupBy("_template")
-                 .agg(F.count("*").alias("_documents"), F.max("_literals").alias("_literals"),
+                 .agg(F.count("*").alias("_documents"), (F.count("*") * F.max("_literals")).alias("_mass"),
                       F.min(F.struct("doc_id", "_doc"))["_doc"].alias("_first"))
-                 .where((F.col("_documents") > 1) & (F.col("_documents") * F.col("_literals") >= min_mass)))
-    dropped = (placed.join(recurring.select("_template", "_first"), "_template").where("_doc <> _first")
-               .groupBy("_doc").agg(F.collect_set("_place").alias("_dropped")))
+                 .where("_documents > 1"))
+    dropped = _recurring_places(placed, recurring, min_mass)
     columns = [F.col(f"`{c}`") for c in documents.columns if c not in ("text", "n_dropped_lines")]
     joined = (documents.withColumn("_doc", F.xxhash64("doc_id", "text")).join(dropped, "_doc", "left"))
 
