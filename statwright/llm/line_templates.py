@@ -24,6 +24,7 @@ from .bloom import bloom_filter, probe
 
 #: Places of the tokens that each branch of the tree looks at, counted from 1.
 BRANCHES = ((1, 2, 4), (3, 5, 6))
+LEAVES = [f"_leaf{number}" for number in range(len(BRANCHES))]
 #: A template must cover so many literal tokens over all documents that hold it: a passage
 #: of 20 words recurs with its second document, a line of 4 words with its tenth.
 MIN_MASS = 40
@@ -45,13 +46,17 @@ def plain_line(line: Column) -> Column:
     return F.struct(plain.alias("line"), numbers.alias("numbers"))
 
 
+def _n_tokens(line: Column) -> Column:
+    return F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
+
+
 def _lines(documents: DataFrame) -> DataFrame:
-    """One row per non-blank line: place, literal tokens, leaf of the tree and hash of the masked line."""
+    """One row per non-blank line: place, literal tokens, hash of the masked line and its leaves."""
     split = documents.select(
         F.col("doc_id"), F.xxhash64("doc_id", "text").alias("_doc"),
         F.posexplode(F.transform(F.split("text", "\n"), plain_line)).alias("_place", "_plain")).where("_plain.line <> ''")
     line, numbers = F.col("_plain.line"), F.col("_plain.numbers")
-    tokens = F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
+    tokens = _n_tokens(line)
     template = (numbers > 0) & (100 * numbers <= MAX_VARIABLE * tokens) & (tokens - numbers >= MIN_LITERALS)
     masked = F.when(template, F.regexp_replace(line, _NUMBER, "*")).otherwise(line)
     split = split.select("doc_id", "_doc", "_place", masked.alias("_line"), (tokens - numbers).alias("_words"), tokens.alias("_tokens"))
@@ -59,31 +64,40 @@ def _lines(documents: DataFrame) -> DataFrame:
     split = split.withColumn("_head", head)
     leaves = [F.xxhash64("_tokens", F.lit(number), *[F.get("_head", F.lit(place - 1)) for place in branch])
               for number, branch in enumerate(BRANCHES)]
-    return split.select("doc_id", "_doc", "_place", "_line", "_words", F.array(*leaves).alias("_leaves"),
-                        F.xxhash64("_line").alias("_hash"))
+    return split.select("doc_id", "_doc", "_place", "_line", "_words", F.xxhash64("_line").alias("_hash"),
+                        *[leaf.alias(name) for leaf, name in zip(leaves, LEAVES)])
+
+
+def _word_hash(place: Column, token: Column) -> Column:
+    """Hash of a word at its place; null for tokens with digits and masked ones, which are fields anywhere."""
+    return F.when(~token.rlike(r"[0-9]|^\*$"), F.hash(place, token))
 
 
 def _learnt_templates(lines: DataFrame, narrow: DataFrame) -> DataFrame:
     """Templates and their number of literal tokens for the lines that have learnt variable fields."""
-    shared = (narrow.select("_hash", F.explode("_leaves").alias("_leaf")).distinct()
+    leaf = F.explode(F.array(*LEAVES)).alias("_leaf")
+    shared = (narrow.groupBy("_hash").agg(*[F.first(name).alias(name) for name in LEAVES]).select(leaf)
               .groupBy("_leaf").agg(F.count("*").alias("_lines")).where("_lines > 1"))
-    texts = (probe(lines.select("_hash", "_line", F.explode("_leaves").alias("_leaf")), "_leaf", bloom_filter(shared, "_leaf"))
-             .where("_maybe").groupBy("_leaf", "_hash").agg(F.first("_line").alias("_line")))
-    tokens = texts.select("_leaf", "_hash", F.posexplode(F.split("_line", " ")).alias("_at", "_token"))
-    tokens = tokens.select("_leaf", "_hash", F.xxhash64("_leaf", "_at", "_token").alias("_token"),
-                           (~F.col("_token").rlike(r"[0-9]|^\*$")).alias("_word"))
-    literal = (tokens.groupBy("_token").agg(F.count("*").alias("_holders"), F.first("_leaf").alias("_leaf"))
-               .where("_holders > 1").join(shared, "_leaf")
-               .where(F.col("_holders") > 1 + LITERAL_SHARE * F.col("_lines")).select("_token", F.lit(1).alias("_literal")))
-    # The exclusive or of the literals' hashes is the same in any order and sums up early.
-    templates = (tokens.join(literal, "_token", "left").groupBy("_leaf", "_hash")
-                 .agg(F.bit_xor(F.when(F.col("_literal") == 1, F.col("_token"))).alias("_template"),
-                      F.count("_literal").alias("_fixed"), F.count("*").alias("_all"),
-                      F.count_if((F.col("_literal") == 1) & F.col("_word")).alias("_literals")))
-    variable = F.col("_all") - F.col("_literals")
-    return (templates.where((F.col("_all") > F.col("_fixed")) & (F.col("_literals") >= MIN_LITERALS)
-                            & (100 * variable <= MAX_VARIABLE * F.col("_all")))
-            .select("_hash", F.xxhash64("_leaf", "_template").alias("_template"), "_literals"))
+    table, texts = bloom_filter(shared, "_leaf"), lines.select("_hash", "_line", *LEAVES)
+    for name in LEAVES:
+        texts = probe(texts, name, table).withColumn(name, F.when(F.col("_maybe"), F.col(name))).drop("_maybe")
+    texts = (texts.where(F.coalesce(*LEAVES).isNotNull()).groupBy("_hash")
+             .agg(F.first("_line").alias("_line"), *[F.first(name).alias(name) for name in LEAVES]))
+    words = (texts.select(F.array_compact(F.array(*LEAVES)).alias("_leaves"), F.posexplode(F.split("_line", " ")).alias("_at", "_token"))
+             .select("_leaves", _word_hash(F.col("_at"), F.col("_token")).alias("_word")).where("_word is not null"))
+    literals = (words.select(F.explode("_leaves").alias("_leaf"), "_word")
+                .groupBy("_leaf", "_word").agg(F.count("*").alias("_holders")).where("_holders > 1").join(shared, "_leaf")
+                .where(F.col("_holders") > 1 + LITERAL_SHARE * F.col("_lines"))
+                # At most 1 / LITERAL_SHARE words a place.
+                .groupBy("_leaf").agg(F.collect_list("_word").alias("_literal"))
+                .where(F.size("_literal") >= MIN_LITERALS))
+    fixed = F.array_intersect(F.transform(F.split("_line", " "), lambda token, place: _word_hash(place, token)), "_literal")
+    templates = (texts.select("_hash", "_line", leaf).join(literals, "_leaf")
+                 .select("_hash", "_leaf", fixed.alias("_fixed"), _n_tokens(F.col("_line")).alias("_all")))
+    found = F.size("_fixed")
+    return (templates.where((found < F.col("_all")) & (found >= MIN_LITERALS)
+                            & (100 * (F.col("_all") - found) <= MAX_VARIABLE * F.col("_all")))
+            .select("_hash", F.xxhash64("_leaf", "_fixed").alias("_template"), found.alias("_literals")))
 
 
 def _recurring_places(placed: DataFrame, recurring: DataFrame, min_mass: int) -> DataFrame:
