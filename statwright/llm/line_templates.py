@@ -128,9 +128,11 @@ def drop_recurring_lines(documents: DataFrame, min_mass: int = MIN_MASS) -> Data
     """
     lines = _lines(documents)
     narrow = materialize(lines.drop("_line"))
-    learnt = _learnt_templates(lines, narrow)
-    placed = narrow.join(learnt, "_hash", "left").select(
-        "doc_id", "_doc", "_place", F.coalesce("_template", "_hash").alias("_template"),
+    # A line that occurs once and has no learnt template cannot recur.
+    repeated = (narrow.groupBy("_hash").agg(F.count("*").alias("_times")).where("_times > 1")
+                .select("_hash", F.col("_hash").alias("_template"), F.lit(None).cast("int").alias("_literals")))
+    placed = narrow.join(_learnt_templates(lines, narrow).union(repeated), "_hash").select(
+        "doc_id", "_doc", "_place", "_template",
         F.coalesce("_literals", "_words").alias("_literals"))
     holders = placed.groupBy("_template", "doc_id", "_doc").agg(F.max("_literals").alias("_literals"))
     recurring = (holders.groupBy("_template")
