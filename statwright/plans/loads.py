@@ -138,7 +138,8 @@ def load_periods(spark: SparkSession, root: str, chosen: DataFrame | None = None
     chosen = chosen.select("publication", "period")
     configs = current_configs(read_table(spark, root, "pipeline_configs"))
     routed = route(files.select("file_id", "publication", "file_name"), routing_patterns(configs))
-    targets = (routed.join(files.select("file_id", "period"), "file_id")
+    own = routed.where("publication = pipeline_id").drop("publication")  # tables of other publications load on their own
+    targets = (own.join(files.select("file_id", "period"), "file_id")
                .withColumnRenamed("pipeline_id", "publication")
                .join(F.broadcast(chosen), ["publication", "period"]))
     rows = data_rows(read_table(spark, root, "csv_lines")).drop("publication").join(targets, "file_id")
