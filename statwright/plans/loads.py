@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statwright.functions.text import clean_header, is_blank_or_commas, is_marker
+from statwright.operators.live_files import read_versions, version_rows
 from statwright.operators.naming import route, routing_patterns
 from statwright.operators.periods import (choose_backfill_periods, choose_scan_periods, known_periods,
                                           loaded_periods, resolved_periods, with_name_period)
-from statwright.session import materialize, read_table, warehouse_dir
+from statwright.session import read_table, warehouse_dir
 from statwright.sources import csv_lines as csv
 from statwright.sources.archives import data_members, one_per_stem
 from statwright.sources.configs import current_configs, first_sheet_mapping
@@ -275,38 +276,41 @@ def top_entities(spark: SparkSession, root: str, publication: str | None = None,
                  measure_id: str | None = None, n: int = 5) -> DataFrame:
     """Top ``n`` organisations by a summed measure in one period of one publication.
 
-    Reads long-layout files (``PRIMARY_LEVEL`` and ``MEASURE_VALUE`` columns), newest
-    revision per stem, leaving out the England total.  Without arguments it reports
-    the first long-layout publication, its newest period and first measure.
+    Reads long-layout files (``PRIMARY_LEVEL`` and ``MEASURE_VALUE`` columns), leaving out the
+    England total.  The newest revision of each file counts, also where it lacks the measure.
+    Without arguments it reports the first long-layout publication, its newest period and first measure.
     """
-    out, _ = parsed_release_fields(spark, root)
-    files = read_table(spark, root, "release_files").select("file_id", F.col("publication").alias("pub"))
-    members = (read_table(spark, root, "archive_members").filter(F.col("member_file_id").isNotNull())
-               .join(files.withColumnRenamed("file_id", "archive_file_id"), "archive_file_id")
-               .select(F.col("member_file_id").alias("file_id"), "pub"))
-    owners = files.unionByName(members).distinct()
-    wide = (out.filter(F.col("column_name").isin("primary_level", "measure_id", "measure_value", "breakdown"))
-            .groupBy("file_id", "period", "stem", "landed_at", "line_no")
-            .agg(*[F.max(F.when(F.col("column_name") == c, F.col("value"))).alias(c)
-                   for c in ["primary_level", "measure_id", "measure_value", "breakdown"]])
-            .filter(F.col("primary_level").isNotNull() & F.col("measure_value").isNotNull())
-            .join(owners, "file_id"))
-    if publication is None or period is None or measure_id is None:
-        # The pick and the ranking both read the long-layout rows: compute them once.
-        wide = materialize(wide)
-        pick = wide.groupBy("pub").agg(F.max("period").alias("p"), F.min("measure_id").alias("m")) \
-            .orderBy("pub").first()
-        if pick is None:
-            return spark.createDataFrame([], "org_code string, total bigint, rank int")
-        publication = publication or pick["pub"]
-        period = period or pick["p"]
-        measure_id = measure_id or pick["m"]
-    sel = wide.filter((F.col("pub") == publication) & (F.col("period") == period) & (F.col("measure_id") == measure_id))
-    live = (sel.select("file_id", "stem", "landed_at").distinct().groupBy("stem")
-            .agg(F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id")))
+    lines, live = read_table(spark, root, "csv_lines"), read_versions(spark, root).where("is_live")
+    names = F.transform("header", clean_header)
+    long_layout = (csv.headers(lines).where(F.array_contains(names, "primary_level") & F.array_contains(names, "measure_value"))
+                   .select("file_id"))
+    live = live.join(long_layout, "file_id", "left_semi")
+    if publication is None:
+        publication = live.agg(F.min("publication")).first()[0]
+    live = live.where(F.col("publication") == publication)
+    if period is None:
+        period = live.agg(F.max("period")).first()[0]
+    rows = long_layout_rows(lines, live.where(F.col("period") == period))
+    if measure_id is None:
+        measure_id = rows.agg(F.min("measure_id")).first()[0]
+    return ranked_totals(rows.where(F.col("measure_id") == measure_id), n)
+
+
+def long_layout_rows(lines: DataFrame, versions: DataFrame) -> DataFrame:
+    """``primary_level, measure_id, measure_value, breakdown`` of the given files' data lines."""
+    names = F.transform("header", clean_header)
+
+    def field(name):
+        value = F.trim(F.get("fields", F.array_position(names, name).cast("int") - 1))
+        return F.when(value != "", value).alias(name)
+
+    return version_rows(lines, versions).select(*map(field, ["primary_level", "measure_id", "measure_value", "breakdown"]))
+
+
+def ranked_totals(rows: DataFrame, n: int) -> DataFrame:
+    """``org_code, total, rank``: the n organisations with the largest sums, without the England total."""
     england = (F.upper(F.coalesce("breakdown", F.lit(""))) == "ENGLAND") | F.col("primary_level").startswith("E92")
-    totals = (sel.join(live.select("file_id"), "file_id", "left_semi")
-              .filter(~england & F.col("measure_value").rlike("^[+-]?[0-9]+(\\.[0-9]+)?$"))
+    totals = (rows.filter(~england & F.col("measure_value").rlike("^[+-]?[0-9]+(\\.[0-9]+)?$"))
               .groupBy(F.col("primary_level").alias("org_code"))
               .agg(F.sum(F.col("measure_value").cast("decimal(38,6)")).cast("long").alias("total")))
     # A distributed top-n (partial top-n per partition, then a merge) before ranking,

@@ -8,6 +8,7 @@ import pytest
 
 from statwright.operators.organisations import measure_series, organisation_directory, revision_impact
 from statwright.plans.catalog import sql_query
+from statwright.plans.loads import top_entities
 from statwright.plans.typed_tables import load_typed_tables
 
 # (file id, publication, name, day it landed, lines)
@@ -100,3 +101,16 @@ def test_revisions_and_directory(spark, releases):
     assert {tuple(r) for r in organisation_directory(spark, releases).collect()} == {
         ("RA1", "trust", "Alpha", 2, 2, "2023-05", "2024-06"), ("RB2", "trust", "Beta", 1, 1, "2023-05", "2024-04"),
         ("Q99", "icb", "Delta", 2, 1, "2024-05", "2024-06")}
+
+
+def test_final_figures_replace_provisional_ones_in_rankings(spark, tmp_path):
+    head = "PRIMARY_LEVEL,BREAKDOWN,MEASURE_ID,MEASURE_VALUE"
+    tables = write_tables(spark, tmp_path, [
+        (1, "stays", "stays-a-2024-05.csv", 1, [head, "RA1,Provider,m1,5", "RB2,Provider,m1,7", "E92,England,m1,12", "RC3,Provider,m1,*"]),
+        (2, "stays", "stays-b-2024-05-provisional.csv", 1, [head, "RA1,Provider,m1,100"]),
+        (3, "stays", "stays-b-2024-05-final.csv", 2, [head, "RA1,Provider,m2,100"]),
+        (4, "stays", "stays-c-2024-05.csv", 2, [head, "RA1,Provider,m1,2", "RD4,Provider,m1,6"])])
+    got = top_entities(spark, tables, "stays", "2024-05", "m1", 3).collect()
+    assert sorted((r.rank, r.org_code, r.total) for r in got) == [(1, "RA1", 7), (2, "RB2", 7), (3, "RD4", 6)]
+    assert [r.org_code for r in top_entities(spark, tables, "stays", "2024-05", "m2").collect()] == ["RA1"]
+    assert top_entities(spark, tables, "none").count() == 0
