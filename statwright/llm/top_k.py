@@ -1,16 +1,15 @@
 """Exact search for the highest inner products with ball trees.
 
 Vectors are dealt into shards of bounded size, and each shard becomes one row with a packed ball
-tree.  Queries travel in blocks that meet every shard.  No vector of a ball can beat
-query x centre + |query| x radius, so balls are visited in the order of that bound and left
-out once it falls below the query's k-th best score so far.  Each block first meets one shard;
-the k-th scores found there go along to all the others.
+tree.  Queries meet every shard, grouped by shuffle, so that no task holds more than one tree and a
+bounded number of queries.  No vector of a ball can beat query x centre + |query| x radius, so balls
+are visited in the order of that bound and left out once it falls below the query's k-th best score
+so far.  Each query first meets one shard; the k-th score found there goes along to all the others.
 """
 
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from ..session import materialize
 
 SHARD_ROWS = 16_384
-BLOCK_ROWS = 4_096
+BLOCK_ROWS = 65_536  # queries that meet a tree at a time, about
 LEAF_ROWS = 128
 NOTHING = np.iinfo(np.int64).min
 
@@ -92,9 +91,11 @@ def search_tree(tree: dict[str, np.ndarray], ids: np.ndarray, queries: np.ndarra
         for leaf in np.unique(node[now]):
             rows, (a, b) = query[now[node[now] == leaf]], tree["edges"][leaf - inner:leaf - inner + 2]
             scores = (queries[rows].astype(exact) @ vectors[a:b].astype(exact).T).astype(np.int64)
-            names = np.broadcast_to(tree["ids"][a:b], scores.shape)
-            scores = np.hstack([best[rows], np.where(names == ids[rows, None], NOTHING, scores)])
-            names = np.hstack([best_ids[rows], names])
+            scores[tree["ids"][a:b] == ids[rows, None]] = NOTHING
+            better = scores.max(axis=1) >= best[rows, -1]
+            rows, scores = rows[better], scores[better]
+            names = np.hstack([best_ids[rows], np.broadcast_to(tree["ids"][a:b], scores.shape)])
+            scores = np.hstack([best[rows], scores])
             chosen = np.lexsort((names, -np.maximum(scores, NOTHING + 1)), axis=-1)[:, :k]
             best[rows], best_ids[rows] = np.take_along_axis(scores, chosen, 1), np.take_along_axis(names, chosen, 1)
     return best_ids, best
@@ -105,11 +106,6 @@ def _pack_shard(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"shard": rows["shard"].iloc[:1], "tree": [pickle.dumps(tree)]})
 
 
-def _pack_block(rows: pd.DataFrame) -> pd.DataFrame:
-    block = rows["vec_id"].to_numpy(), _matrix(list(rows["vector"])), rows["least"].to_numpy()
-    return pd.DataFrame({"block": rows["block"].iloc[:1], "queries": [pickle.dumps(block)]})
-
-
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of the k best rows for each query.
 
@@ -125,28 +121,29 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     blocks = max(1, -(-asked.count() // BLOCK_ROWS))
     dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(shards)).cast("int"))
     trees = materialize(dealt.groupBy("shard").applyInPandas(_pack_shard, "shard int, tree binary"))
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
-
-    def search(pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in pairs:
-            for tree, block in zip(batch["tree"], batch["queries"]):
-                ids, rows, least = pickle.loads(block)
-                names, scores = search_tree(pickle.loads(tree), ids, rows, least, k)
-                found = scores != NOTHING
-                yield pd.DataFrame({"query_id": np.repeat(ids, found.sum(axis=1)), "vec_id": names[found],
-                                    "score": scores[found]})
+    trees = trees.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    hashed = F.xxhash64("vec_id")
+    asked = asked.withColumn("own", F.pmod(hashed, F.lit(shards)).cast("int")).withColumn(
+        "block", F.pmod(F.shiftright(hashed, 32), F.lit(blocks)).cast("int"))
+
+    def search(rows: pd.DataFrame, tree: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty or tree.empty:
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+        ids, least = rows["vec_id"].to_numpy(), rows["least"].to_numpy()
+        names, scores = search_tree(pickle.loads(tree["tree"].iloc[0]), ids, _matrix(list(rows["vector"])), least, k)
+        found = (scores != NOTHING) & (scores >= least[:, None])
+        return pd.DataFrame({"query_id": np.repeat(ids, found.sum(axis=1)), "vec_id": names[found], "score": scores[found]})
 
     def meet(asked: DataFrame, shard) -> DataFrame:
-        packed = asked.groupBy("block").applyInPandas(_pack_block, "block int, queries binary")
-        pairs = packed.withColumn("shard", shard).join(trees, "shard").select("tree", "queries")
-        return pairs.mapInPandas(search, "query_id long, vec_id long, score long")
+        rows = asked.select("vec_id", "vector", "least", "block", shard.alias("shard"))
+        return rows.groupBy("shard", "block").cogroup(trees.groupBy("shard", "block")).applyInPandas(
+            search, "query_id long, vec_id long, score long")
 
-    own = F.pmod(F.col("block"), F.lit(shards)).cast("int")
-    first = materialize(meet(asked.withColumn("least", F.lit(NOTHING)), own))
+    first = materialize(meet(asked.withColumn("least", F.lit(NOTHING)), F.col("own")))
     reached = (first.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("least"))
                .where(F.col("n") >= k).select(F.col("query_id").alias("vec_id"), "least"))
-    informed = asked.join(reached, "vec_id", "left").withColumn("least", F.coalesce("least", F.lit(NOTHING)))
-    others = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(shards - 1)), own))
+    informed = asked.join(reached.hint("merge"), "vec_id", "left").withColumn("least", F.coalesce("least", F.lit(NOTHING)))
+    others = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(shards - 1)), F.col("own")))
     found = first.unionByName(meet(informed, others)) if shards > 1 else first
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -141,3 +141,11 @@ def test_top_products_match_brute_force(spark, monkeypatch):
         assert found == [(i, int(scores[i])) for i in order]
     few = frame.where("vec_id < 3")
     assert top_k.top_inner_products(few, few).count() == 6 and top_k.top_inner_products(few.limit(0), few.limit(0)).count() == 0
+
+
+def test_vector_search_moves_trees_by_shuffle_only(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "SHARD_ROWS", 10)
+    frame = spark.range(40).selectExpr("id AS vec_id", "array(id, 40 - id) AS vector")
+    found = top_k.top_inner_products(frame, frame.where("vec_id % 10 = 0"))
+    assert len(found.collect()) == 20
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()  # as it ran, joins chosen by size included
