@@ -185,7 +185,8 @@ def align_tokens(spark: SparkSession, text: Column, byte_level: str, pieces: str
                 if size > BATCH_CHARACTERS:
                     yield aligner.align(texts)
                     texts, size = [], 0
-            yield aligner.align(texts)
+            if texts:
+                yield aligner.align(texts)
 
     return F.pandas_udf(aligned, _ALIGNED)(text)
 

@@ -79,3 +79,11 @@ def test_documents(spark, monkeypatch, common):
     got = {r.doc_id: tuple(r)[1:] for r in token_alignment.align_documents(docs, *paths).collect()}
     assert [got[i] for i in range(len(texts))] == slow_alignment(texts, a, b)
     assert token_alignment.align_documents(docs.limit(0), *paths).count() == 0
+
+
+def test_last_text_of_a_batch_may_fill_it(spark, monkeypatch):
+    monkeypatch.setattr(token_alignment, "BATCH_CHARACTERS", 10)
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    rows = spark.createDataFrame([(1, "short"), (2, "longer than a batch")], "doc_id long, text string").coalesce(1)
+    got = token_alignment.align_documents(rows, *files).orderBy("doc_id").collect()
+    assert [r.doc_id for r in got] == [1, 2] and all(r.n_groups > 0 for r in got)
