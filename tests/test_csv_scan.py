@@ -62,3 +62,13 @@ def test_odd_lines(spark):
     assert got == want
     assert (1, 4, None, None, None, True) in got
     assert (1, 3, 3, "Value", None, False) in got
+
+
+def test_lines_reach_their_header_unsplit(spark, monkeypatch):
+    monkeypatch.setattr(source, "HEADER_BROADCAST_ROWS", 0)  # as with very many files: both sides are shuffled
+    df = spark.createDataFrame([(1, "p", 1, "a,b"), (1, "p", 2, "1,2")], "file_id long, publication string, line_no int, line string")
+    rows = source.parse_rows(df)
+    assert rows.first().fields == ["1", "2"]
+    above, below = rows._jdf.queryExecution().optimizedPlan().toString().split("Join", 1)
+    data = next(part for part in below.split(":- ") if "line_no" in part).split("+- Project")[0]
+    assert "split(" in above and "split(" not in data
