@@ -9,8 +9,11 @@ both texts have in common order.
 In a bucket all texts meet the one that most others may be like, which links a family of copies
 through its original.  Small buckets are compared in full.  Texts of larger ones that are not
 linked by then get finer sketches: several at once must be equal, so buckets fall apart into
-ever more similar texts.  The number of comparisons grows with the number of texts, however
-large a group is.
+ever more similar texts.  That joins most families with few comparisons, however large a group is.
+
+What large buckets may still hide are similar texts of different classes.  They are found surely:
+texts that are similar enough must share one of their rarest shingles, and few that do so without
+being similar pass the comparison of their fingerprints.
 
 Equal texts are one text from the start, and word arrays move only for candidates.
 """
@@ -35,8 +38,7 @@ SKETCHES = 12
 SIMILARITY = 0.8
 SMALL_BUCKET = 8  # texts in a bucket whose pairs are all compared
 FINE_SKETCHES = 24  # of texts in larger buckets; finer keys combine 2, 4, 8, ... of them
-
-
+FINGERPRINT_BITS = 1024
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Rows written to the shared folder and read again.
@@ -149,6 +151,20 @@ def _fine_column(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     yield from _sketched(batches, FINE_SKETCHES)
 
 
+def _shingle_column(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    """The labelled shingles of texts with words, and of each fingerprint bit whether an odd number of them falls on it.
+
+    Two fingerprints differ in at most as many bits as there are shingles in only one of the texts.
+    """
+    for batch in batches:
+        found = []
+        for words in batch:
+            shingles, _ = labelled_shingles([np.asarray(words)])
+            odd = np.bincount((shingles % np.uint64(FINGERPRINT_BITS)).astype(np.int64), minlength=FINGERPRINT_BITS) % 2
+            found.append((shingles.view(np.int64), np.packbits(odd.astype(bool)).view(np.int64)))
+        yield pd.DataFrame(found, columns=["shingles", "print"])
+
+
 def _similar_column(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
     for left, right in batches:
         yield pd.Series([ordered_similarity(np.asarray(a), np.asarray(b)) for a, b in zip(left, right)], dtype=float)
@@ -240,12 +256,43 @@ def _candidates(members: DataFrame) -> DataFrame:
             .select(F.least("_text", "_x").alias("a"), F.greatest("_text", "_x").alias("b")).distinct())
 
 
+def _pairs_across_classes(texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts of different classes, from rows (_text, _class, _words): all similar ones and few others.
+
+    Of n shingles a similar text has at least 0.8 n too.  So only texts count that share as many with other
+    classes, and of these shingles, rarest first, two similar texts have one in common before the last 0.8 n.
+    """
+    shingle = F.pandas_udf(_shingle_column, "shingles array<long>, print array<long>")
+    known = materialize(texts.select("_text", "_class", shingle("_words").alias("_s")).select(
+        "_text", "_class", F.col("_s.shingles").alias("_shingles"), F.col("_s.print").alias("_print")))
+    single = known.select("_text", "_class", F.size("_shingles").alias("_size"), F.explode("_shingles").alias("_shingle"))
+    shared = (single.groupBy("_shingle").agg(F.count("*").alias("_texts"), F.min("_class").alias("_low"), F.max("_class").alias("_high"))
+              .where("_low <> _high").select("_shingle", "_texts"))
+    least = F.ceil(F.col("_size") * SIMILARITY - 1e-6)
+    met = (single.join(shared, "_shingle").groupBy("_text", "_class", "_size")
+           .agg(F.sort_array(F.collect_list(F.struct("_texts", "_shingle"))).alias("_met")).where(F.size("_met") >= least))
+    # _after counts a shingle and those behind it, the most that two texts can share from there on.
+    rare = materialize(met.select("_text", "_class", "_size", F.size("_met").alias("_all"), F.posexplode(
+        F.slice("_met", F.lit(1), (F.size("_met") - least + 1).cast("int"))).alias("_at", "_one")).select(
+        F.col("_one._shingle").alias("_shingle"), "_text", "_class", "_size", (F.col("_all") - F.col("_at")).alias("_after")))
+    other = rare.select("_shingle", *[F.col(c).alias(f"{c}_b") for c in ("_text", "_class", "_size", "_after")])
+    both = F.col("_size") + F.col("_size_b")
+    enough = F.least("_after", "_after_b") >= both * SIMILARITY / (1 + SIMILARITY) - 1e-6
+    pairs = (rare.join(other, "_shingle").where((F.col("_text") < F.col("_text_b")) & (F.col("_class") != F.col("_class_b")) & enough)
+             .select(F.col("_text").alias("a"), F.col("_text_b").alias("b"), both.alias("_both")).distinct())
+    prints = known.select("_text", "_print")
+    unlike = F.aggregate(F.zip_with("_left", "_right", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    return (pairs.join(prints.select(F.col("_text").alias("a"), F.col("_print").alias("_left")), "a")
+            .join(prints.select(F.col("_text").alias("b"), F.col("_print").alias("_right")), "b")
+            .where(unlike <= F.col("_both") * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6).select("a", "b"))
+
+
 def linked_texts(texts: DataFrame, words: DataFrame) -> DataFrame:
     """(node, component) of all texts linked to another one by similar pairs within buckets.
 
     Two texts of exactly the least similarity share a first bucket with a probability of 0.999995.
-    Where both are in large buckets only, and no third text links them, finer buckets find them
-    with 0.99 in each of the first two levels, and more surely the more similar they are.
+    All pairs in a bucket are then linked or known to be too different: those of small buckets are compared,
+    and those of large ones that finer buckets leave in different classes are searched by their rarest shingles.
     """
     members, labels, fine, level = _first_buckets(texts).withColumn("_class", F.col("_text")), None, None, 0
     while True:
@@ -262,13 +309,18 @@ def linked_texts(texts: DataFrame, words: DataFrame) -> DataFrame:
         left = materialize(placed.join(unlike, "_bucket", "left_semi").groupBy("_text").agg(F.count("*").alias("_reach")))
         level += 1
         if left.isEmpty() or 2**level > FINE_SKETCHES:
-            return labels
+            break
         if fine is None:
             words = materialize(_bodies(words, left))  # of few texts; the documents are not read again
             sketch = F.pandas_udf(_fine_column, "array<long>")
             fine = materialize(words.select(
                 "_text", F.greatest(F.size("_words") - SHINGLE_WORDS + 1, F.lit(1)).alias("_size"), sketch("_words").alias("_fine")))
         members = _finer_buckets(fine.join(left, "_text").join(named, "_text", "left").withColumn("_class", known), level)
+    if fine is None:
+        return labels
+    pairs = _pairs_across_classes(words.join(named, "_text", "left").select("_text", known, "_words"))
+    links = materialize(_similar_pairs(materialize(pairs), words))
+    return labels if links.isEmpty() else connected_components(links.union(labels.select("node", "component")))
 
 
 def duplicate_classes(documents: DataFrame) -> DataFrame:

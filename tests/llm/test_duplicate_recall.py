@@ -38,3 +38,20 @@ def test_links_of_all_pairs(spark):
     assert all(component[a] == component[c] for a, c in got.items())
     found = sum(got[a] == got[b] for a, b in similar) / len(similar)
     assert found >= 0.99, found
+
+
+def _pairs_under_one_passage() -> list[str]:
+    """Made-up texts that all share most of their words; only texts 2 n and 2 n + 1 share enough to be similar."""
+    draw = random.Random(4)
+    fresh = lambda n: [f"w{draw.randrange(10**9)}" for _ in range(n)]
+    passage, texts = fresh(170), []
+    for _ in range(40):
+        common = fresh(12)
+        texts += [passage + common + fresh(18), passage + common + fresh(18)]
+    return [" ".join(t) for t in texts]
+
+
+def test_every_pair_of_a_large_bucket(spark):
+    docs = spark.createDataFrame(list(enumerate(_pairs_under_one_passage())), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
+    assert got == {i: i - i % 2 for i in range(80)}
