@@ -55,3 +55,8 @@ def test_every_pair_of_a_large_bucket(spark):
     docs = spark.createDataFrame(list(enumerate(_pairs_under_one_passage())), "doc_id long, text string")
     got = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
     assert got == {i: i - i % 2 for i in range(80)}
+
+
+def test_one_text_of_every_pair_is_kept(spark):
+    docs = spark.createDataFrame(list(enumerate(_pairs_under_one_passage())), "doc_id long, text string")
+    assert sorted(r.doc_id for r in near_duplicates.drop_duplicates(docs).collect()) == list(range(0, 80, 2))
