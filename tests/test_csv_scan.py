@@ -72,3 +72,24 @@ def test_lines_reach_their_header_unsplit(spark, monkeypatch):
     above, below = rows._jdf.queryExecution().optimizedPlan().toString().split("Join", 1)
     data = next(part for part in below.split(":- ") if "line_no" in part).split("+- Project")[0]
     assert "split(" in above and "split(" not in data
+
+
+def _conditions(df) -> str:
+    """The filters of a plan that has not run."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "\n".join(line for line in plan.splitlines() if "Filter" in line or "Join" in line)
+
+
+def test_lines_are_not_split_to_find_headers(spark):
+    lines = spark.createDataFrame([(1, "p", 1, "a,b"), (1, "p", 2, "1,2")], "file_id long, publication string, line_no int, line string")
+    found = csv_columns.header_names(lines).where("name <> 'b'")
+    assert [r.name for r in found.collect()] == ["a"]
+    assert "split(" not in _conditions(found) and "regexp_replace" not in _conditions(found)
+
+
+def test_fields_are_split_once(spark):
+    lines = spark.createDataFrame([(1, "p", 1, "a,b"), (1, "p", 2, "1"), (1, "p", 3, "1,2,3")],
+                                  "file_id long, publication string, line_no int, line string")
+    found = source.scan_fields(lines).select("line_no", "col_idx", "header", "value", "rejected")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("split(") == 2  # of the header and of the line
+    assert {tuple(r) for r in found.collect()} == {(2, 1, "a", "1", False), (2, 2, "b", None, False), (3, None, None, None, True)}
