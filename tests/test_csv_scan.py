@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import os
+import re
 
 import pyarrow.parquet as pq
 
@@ -93,3 +94,23 @@ def test_fields_are_split_once(spark):
     found = source.scan_fields(lines).select("line_no", "col_idx", "header", "value", "rejected")
     assert found._jdf.queryExecution().optimizedPlan().toString().count("split(") == 2  # of the header and of the line
     assert {tuple(r) for r in found.collect()} == {(2, 1, "a", "1", False), (2, 2, "b", None, False), (3, None, None, None, True)}
+
+
+def _releases(spark, folder) -> str:
+    """Two files of one release, the later one a revision, and one wider file."""
+    lines = [(1, "p", 1, "Org,Value"), (1, "p", 2, "a,1"), (2, "p", 1, "Org,Value"), (2, "p", 2, "a,2"),
+             (3, "p", 1, "Org,Rate,Rate"), (3, "p", 2, "b,3,4")]
+    files = [(1, "p", "x-jan-2024-provisional.csv", 1, "/x"), (2, "p", "x-jan-2024-final.csv", 2, "/y"), (3, "p", "y-feb-2024.csv", 3, "/z")]
+    spark.createDataFrame(lines, "file_id long, publication string, line_no int, line string").write.parquet(f"{folder}/csv_lines.parquet")
+    spark.createDataFrame(files, "file_id long, publication string, file_name string, landed_at int, landing_path string").write.parquet(
+        f"{folder}/release_files.parquet")
+    spark.createDataFrame([], "archive_file_id long, member_path string, member_file_id long, size_bytes long").write.parquet(
+        f"{folder}/archive_members.parquet")
+    return str(folder)
+
+
+def test_names_are_gathered_within_their_file(spark, tmp_path):
+    found = csv_columns.evolve_schema(spark, _releases(spark, tmp_path))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[file_id#\d+L?, publication#\d+, column_name", plan)
+    assert {tuple(r) for r in found.collect()} == {("p", "org", 1, 0), ("p", "value", 1, 1), ("p", "rate", 3, 2)}
