@@ -10,6 +10,7 @@ import re
 import pyarrow.parquet as pq
 
 from statwright.operators import csv_columns
+from statwright.plans import loads
 from statwright.sources import csv_lines as source
 
 
@@ -114,3 +115,18 @@ def test_names_are_gathered_within_their_file(spark, tmp_path):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert not re.search(r"Aggregate \[file_id#\d+L?, publication#\d+, column_name", plan)
     assert {tuple(r) for r in found.collect()} == {("p", "org", 1, 0), ("p", "value", 1, 1), ("p", "rate", 3, 2)}
+
+
+def test_fields_are_not_joined_one_by_one(spark, tmp_path):
+    found, _ = loads.parsed_release_fields(spark, _releases(spark, tmp_path))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("posexplode(") < plan.index("Join")
+    assert {(r.file_id, r.is_live) for r in found.collect()} == {(1, False), (2, True), (3, True)}
+
+
+def test_filled_lines_are_split_after_joins(spark):
+    lines = spark.createDataFrame([(1, "p", 1, "a,b"), (1, "p", 2, "1,2"), (1, "p", 3, ",")],
+                                  "file_id long, publication string, line_no int, line string")
+    filled = loads.filled_lines(lines)
+    assert [r.line for r in filled.collect()] == ["1,2"]
+    assert [r.fields for r in loads.split_lines(filled).collect()] == [["1", "2"]]
