@@ -224,10 +224,10 @@ NAME_PATTERNS = [("_code$", "Code"), ("_name$", "Name"), ("(^|_)(rate|percent|pc
 def describe_columns(spark: SparkSession, root: str) -> DataFrame:
     """A data-dictionary line for every CSV column: known name, else entity type,
     else name pattern, else the name in title case."""
-    from statwright.operators.grain import csv_samples, entity_types
+    from statwright.operators.grain import csv_entity_types
     lines = read_table(spark, root, "csv_lines")
     names = header_names(lines).select("file_id", "col_idx", "name")
-    types = entity_types(spark, csv_samples(lines, n_columns=None), ["file_id", "col_idx"])
+    types = csv_entity_types(lines)
     known = F.create_map(*[F.lit(x) for kv in KNOWN_COLUMNS.items() for x in kv])
     ent = F.create_map(*[F.lit(x) for kv in ENTITY_WORDS.items() for x in kv])
     pattern = F.lit(None).cast("string")

@@ -109,8 +109,7 @@ def _csv_tables(spark: SparkSession, root: str, lines: DataFrame, chosen: DataFr
              .agg(F.map_from_entries(F.collect_list(F.struct("name", "name"))).alias("column_mappings"),
                   F.map_from_entries(F.collect_list(F.struct("name", "type_label"))).alias("column_types"),
                   F.count(F.lit(1)).alias("n_columns")))
-    samples = materialize(csv_samples(rep_lines))
-    grains = decide_grain(spark, samples, rep_ids.select("file_id"), "file_id").join(rep_ids, "file_id")
+    grains = decide_grain(csv_samples(rep_lines), rep_ids.select("file_id"), "file_id").join(rep_ids, "file_id")
     tables = (tables.join(types, ["publication", "table_name"], "left")
               .join(grains.select("publication", "table_name", "grain", "grain_column",
                                   F.col("description").alias("grain_description")),

@@ -10,8 +10,10 @@ import re
 import pyarrow.parquet as pq
 
 from statwright.operators import csv_columns
+from statwright.operators.grain import csv_samples
 from statwright.plans import loads
 from statwright.sources import csv_lines as source
+from statwright.sources.csv_lines import BLOCK_LINES, column_blocks
 
 
 def _brute_force(rows):
@@ -130,3 +132,17 @@ def test_filled_lines_are_split_after_joins(spark):
     filled = loads.filled_lines(lines)
     assert [r.line for r in filled.collect()] == ["1,2"]
     assert [r.fields for r in loads.split_lines(filled).collect()] == [["1", "2"]]
+
+def test_columns_of_blocks_keep_line_order_over_block_ends(spark):
+    # Made-up file longer than a block: a code column that fills up late, a short line, a rejected one and a quoted comma.
+    n = BLOCK_LINES * 2
+    lines = [(1, "p", 1, "Code,Name,Sparse")]
+    lines += [(1, "p", i, f"R{i % 90 + 10},\"Trust, {i}\",{'Y61' if i > BLOCK_LINES else ''}") for i in range(2, n)]
+    lines += [(1, "p", n, "R99"), (1, "p", n + 1, "a,b,c,d")]
+    df = spark.createDataFrame(lines, "file_id long, publication string, line_no int, line string").repartition(5)
+    columns = {(r.block, r.col_idx): r["values"] for r in column_blocks(df).collect()}
+    assert [sum(len(v) for (_, col), v in columns.items() if col == c) for c in (1, 2, 3)] == [n - 1] * 3  # not the rejected line
+    assert columns[0, 2][:2] == ["Trust, 2", "Trust, 3"] and columns[2, 1] == ["R99"] and columns[2, 3] == [None]
+    samples = {r.col_idx: r["values"] for r in csv_samples(df).collect()}
+    assert samples[1] == [f"R{i % 90 + 10}" for i in range(2, 52)]
+    assert samples[3] == ["Y61"] * 50
