@@ -8,12 +8,13 @@ import os
 import re
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from statwright.operators import csv_columns
 from statwright.operators.grain import csv_samples
 from statwright.plans import loads
 from statwright.sources import csv_lines as source
-from statwright.sources.csv_lines import BLOCK_LINES, column_blocks
+from statwright.sources.csv_lines import BLOCK_LINES, column_blocks, header_fields
 
 
 def _brute_force(rows):
@@ -146,3 +147,10 @@ def test_columns_of_blocks_keep_line_order_over_block_ends(spark):
     samples = {r.col_idx: r["values"] for r in csv_samples(df).collect()}
     assert samples[1] == [f"R{i % 90 + 10}" for i in range(2, 52)]
     assert samples[3] == ["Y61"] * 50
+
+
+def test_headers_of_files_that_lie_together_are_spread(spark):
+    df = spark.range(200).selectExpr("id AS file_id", "'p' AS publication", "1 AS line_no", "'Code,Name' AS line").coalesce(1)
+    fields = header_fields(df).withColumn("task", F.spark_partition_id())
+    assert fields.count() == 400
+    assert fields.select("task").distinct().count() > 1
