@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from statwright.operators import csv_columns
-from statwright.operators.grain import csv_samples
+from statwright.operators.grain import csv_entity_types, csv_samples
 from statwright.plans import loads
 from statwright.sources import csv_lines as source
 from statwright.sources.csv_lines import BLOCK_LINES, column_blocks, header_fields
@@ -154,3 +154,11 @@ def test_headers_of_files_that_lie_together_are_spread(spark):
     fields = header_fields(df).withColumn("task", F.spark_partition_id())
     assert fields.count() == 400
     assert fields.select("task").distinct().count() > 1
+
+
+def test_entity_type_needs_more_than_half_of_the_first_values(spark):
+    # Made-up codes: 26 and 25 of the first 50 values are trusts; later values do not count.
+    rows = [(1, "p", 1, "A,B,C")] + [(1, "p", i + 2, f"{'R1A' if i < 26 else 'a b'},{'R1A' if i < 25 else 'a b'},")
+                                     for i in range(BLOCK_LINES + 100)]
+    df = spark.createDataFrame(rows, "file_id long, publication string, line_no int, line string")
+    assert {r.col_idx: r.entity_type for r in csv_entity_types(df).collect()} == {1: "trust", 2: None}
